@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from firmmatch.config import DEFAULT_CONFIG
 from firmmatch.functions import standardize as N
 from firmmatch.operators import blocking, quality, reports, resolve, scoring, staging
-from firmmatch.plans import matching
-from firmmatch.sources.tables import TableSet, distinct_records
+from firmmatch.plans import matching, pipeline
+from firmmatch.plans.store import Run, Store
+from firmmatch.schemas import INCOMING_LIST
+from firmmatch.sources.tables import TableSet, distinct_records, loaded_records
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -429,3 +431,178 @@ def sample_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_companies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companies of the dimension snapshot whose text contains 'twelve oaks'."""
     return reports.search_companies(_tables(spark, tables_dir).snapshot(), "  Twelve OAKS ")
+
+
+# ---- the import pipeline and its reports ----------------------------------------------------
+
+
+
+class _Build:
+    """The tables of a build over the ledger's files, as DataFrames (nothing written)."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, order_major: str = "source_file"):
+        t = _tables(spark, tables_dir)
+        self.t = t
+        self.master = t.master()
+        self.records = loaded_records(t.incoming(), t.ledger())
+        self.staged = matching.stage(self.master, self.records, t.aliases(), DEFAULT_CONFIG, order_major)
+        self.duplicates = matching.scored_pairs(self.staged, duplicates_only=True).checkpoint()
+        self.status = matching.verdicts(self.staged, self.duplicates).checkpoint()
+        start = resolve.master_max_id(self.staged.master)
+        self.inserts = resolve.insert_set(resolve.assign_ids(self.status, start, DEFAULT_CONFIG, order_major))
+        self.dimension = resolve.company_dimension(self.master, self.inserts)
+
+
+def _import(spark: SparkSession, tables_dir: str, existing: bool = False):
+    t = _tables(spark, tables_dir)
+    store = Store.fresh(spark, "import")
+    store.append("audit", t.audit())
+    result = pipeline.import_lists(
+        spark, t.master(), t.incoming(), t.aliases(), t.ledger(), store, DEFAULT_CONFIG,
+        existing_dimension=t.snapshot() if existing else None,
+    )
+    return store, result
+
+
+def import_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole batch import of the loaded files: one verdict per record, all tables published."""
+    _, result = _import(spark, tables_dir)
+    return result.verdicts.select(*pipeline.VERDICT_COLUMNS)
+
+
+def publish_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record verdicts published for a run, then published again: one copy remains."""
+    store, result = _import(spark, tables_dir)
+    again = Run.start()
+    store.publish("dim_record_status", result.verdicts.select(*pipeline.VERDICT_COLUMNS).withColumn("run_timestamp", again.stamp()), again)
+    return store.read("dim_record_status")
+
+
+def upsert_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The previous dimension snapshot upserted with this build's dimension."""
+    store, _ = _import(spark, tables_dir, existing=True)
+    return store.read("dim_company")
+
+
+def audit_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit rows one build appends: one per published model."""
+    return _import(spark, tables_dir)[1].audit
+
+
+def run_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of the build's nineteen data-quality checks."""
+    return _import(spark, tables_dir)[1].checks
+
+
+def export_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON export of the four result tables, with the records written for each."""
+    store, _ = _import(spark, tables_dir)
+    return pipeline.export_results(spark, store, f"{store.root}/export")
+
+
+def import_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the import over the loaded files."""
+    b = _Build(spark, tables_dir)
+    return reports.import_summary(b.dimension, b.status)
+
+
+def status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded records per verdict."""
+    return reports.status_counts(_Build(spark, tables_dir).status)
+
+
+def added_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New companies and records per loaded file."""
+    b = _Build(spark, tables_dir)
+    return reports.added_per_file(b.t.ledger(), b.status)
+
+
+def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every table the import builds over the loaded files."""
+    b = _Build(spark, tables_dir)
+    candidates = blocking.candidate_pairs(b.staged.probe(), b.staged.targets, DEFAULT_CONFIG)
+    return reports.table_row_counts(
+        {
+            "stg_company": b.staged.master,
+            "stg_purchased_company": b.staged.records,
+            "trn_scored_pairs": candidates,
+            "dim_company_duplicates": b.duplicates,
+            "dim_record_status": b.status,
+            "dim_purchased_company": b.inserts,
+            "dim_company": b.dimension,
+            "dm_naive_import": resolve.naive_import(b.staged.master, b.staged.records),
+        }
+    )
+
+
+def new_since_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies of the fresh dimension whose id the previous snapshot lacks."""
+    b = _Build(spark, tables_dir)
+    return reports.new_since(b.dimension, b.t.snapshot())
+
+
+def _seeded_store(spark: SparkSession, t: TableSet, label: str) -> Store:
+    """A fresh store holding the ledger's files as already landed and loaded."""
+    store = Store.fresh(spark, label)
+    run = Run.start()
+    ledger = t.ledger()
+    store.land(distinct_records(t.incoming().join(ledger.select("source_file"), "source_file", "left_semi")).select(*INCOMING_LIST.fieldNames()))
+    store.publish("load_ledger", ledger, run)
+    store.publish("dim_company", t.snapshot(), run)
+    store.append("audit", t.audit())
+    store.append("run_history", t.run_history())
+    return store
+
+
+def load_next_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land and import the next pending file; verdicts of all loaded files in load order."""
+    t = _tables(spark, tables_dir)
+    store = _seeded_store(spark, t, "load-next")
+    result = pipeline.load_next(spark, t.master(), t.incoming(), t.list_files(), t.aliases(), store)
+    if result is None:
+        b = _Build(spark, tables_dir, "load_seq")
+        return b.status.select("record_key", "source_file", "row_num", "load_seq", "status", "matched_id", "matched_name")
+    return result.verdicts.select("record_key", "source_file", "row_num", "load_seq", "status", "matched_id", "matched_name")
+
+
+def assign_ids_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids for the next file's new records, above every id in the snapshot and master."""
+    t = _tables(spark, tables_dir)
+    nxt = pipeline.next_pending(t.list_files(), t.ledger())
+    if nxt is None:
+        return spark.createDataFrame([], "record_key string, company_id bigint")
+    seq = (t.ledger().agg(F.max("load_seq")).collect()[0][0] or 0) + 1
+    ledger = t.ledger().select("source_file", "load_seq").unionByName(
+        spark.createDataFrame([(nxt, seq)], "source_file string, load_seq bigint")
+    )
+    records = loaded_records(t.incoming(), ledger)
+    staged = matching.stage(t.master(), records, t.aliases(), DEFAULT_CONFIG, "load_seq")
+    probe = staged.probe().where(F.col("source_file") == nxt)
+    dups = matching.scored_pairs(staged, duplicates_only=True, probe=probe)
+    status = matching.verdicts(staged, dups).where(F.col("source_file") == nxt)
+    top = max(resolve.master_max_id(t.master()), resolve.master_max_id(t.snapshot()))
+    ids = resolve.assign_ids(status, top, DEFAULT_CONFIG)
+    return ids.select("record_key", "company_id")
+
+
+def reset_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start over: ledger and landing emptied, dimension rebuilt from master alone."""
+    t = _tables(spark, tables_dir)
+    store = _seeded_store(spark, t, "reset")
+    return pipeline.reset_import(spark, t.master(), store)
+
+
+def land_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the delivered rows of listed files by file, repeats removed, and read them back."""
+    t = _tables(spark, tables_dir)
+    rows = distinct_records(t.incoming().join(t.list_files().select("source_file"), "source_file", "left_semi"))
+    store = Store.fresh(spark, "landing")
+    store.land(rows.select(*INCOMING_LIST.fieldNames()))
+    landed = spark.read.schema(INCOMING_LIST).parquet(f"{store.root}/landing")
+    return landed.select(N.record_key("source_file", "row_num").alias("record_key"), *INCOMING_LIST.fieldNames())
+
+
+def read_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows of listed files, repeats kept, in the nine declared columns."""
+    t = _tables(spark, tables_dir)
+    return t.incoming().join(t.list_files().select("source_file"), "source_file", "left_semi").select(*INCOMING_LIST.fieldNames())
