@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 
 # Cells (pairs × longer length × longer length) handled per vectorized group.
 _GROUP_CELLS = 4_000_000
-_MAX_GROUP_ROWS = 8192
+_MAX_GROUP_ROWS = 2048
 
 
 def _byte_view(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,8 +106,118 @@ def _winkler(j: np.ndarray, prefix: np.ndarray) -> np.ndarray:
     return out
 
 
+_ONE = np.uint64(1)
+_BITS_MAX = 63
+
+
+def _lowest_bit_index(x: np.ndarray) -> np.ndarray:
+    """Index of the lowest set bit of each non-zero uint64 (a power of two is exact in float64)."""
+    low = x & (~x + _ONE)
+    return np.log2(low.astype(np.float64)).astype(np.int64)
+
+
+def _jaro_bits(a: np.ndarray, b: np.ndarray, la: np.ndarray, lb: np.ndarray):
+    """Matches, transpositions and prefix for pairs of at most 63 bytes, bit-parallel.
+
+    Each ``b`` becomes per-byte position masks (over the bytes present in the group); every
+    byte of ``a`` then takes the lowest unused, in-window position of its byte with a few
+    whole-vector integer operations.
+    """
+    n, wa = a.shape
+    wb = b.shape[1]
+    lut = np.zeros(258, np.int64)
+    present = np.zeros(258, bool)
+    present[a.ravel() + 2] = True
+    present[b.ravel() + 2] = True
+    symbols = np.nonzero(present)[0]
+    lut[symbols] = np.arange(len(symbols))
+    k_sym = len(symbols)
+    ca = lut[a + 2]
+    cb = lut[b + 2]
+    base = np.arange(n) * k_sym
+    # Position masks per (row, byte): bits are distinct, so a sum is an OR. Two 32-bit halves
+    # keep every float64 sum exact.
+    slots = (base[:, None] + cb).ravel()
+    col = np.broadcast_to(np.arange(wb), (n, wb)).ravel()
+    masks = np.zeros(n * k_sym, np.uint64)
+    for lo_bit in (0, 32):
+        sel = (col >= lo_bit) & (col < lo_bit + 32)
+        weights = np.exp2((col[sel] - lo_bit).astype(np.float64))
+        half = np.bincount(slots[sel], weights=weights, minlength=n * k_sym)
+        masks |= half.astype(np.uint64) << np.uint64(lo_bit)
+    gathered = masks[base[:, None] + ca].T.copy()
+    window = np.maximum(np.maximum(la, lb) // 2 - 1, 0)
+    pos = np.arange(wa)[:, None]
+    lo = np.maximum(pos - window[None, :], 0).astype(np.uint64)
+    hi = np.minimum(pos + window[None, :] + 1, lb[None, :]).astype(np.uint64)
+    spans = ((_ONE << hi) - _ONE) & ~((_ONE << lo) - _ONE)
+    spans[hi <= lo] = np.uint64(0)
+    used = np.zeros(n, np.uint64)
+    matched_a = np.zeros(n, np.uint64)
+    for i in range(wa):
+        cand = gathered[i] & spans[i] & ~used
+        low = cand & (~cand + _ONE)
+        used |= low
+        matched_a |= (low != 0).astype(np.uint64) << np.uint64(i)
+    m = np.bitwise_count(matched_a).astype(np.int64)
+    w = min(wa, wb)
+    t = (_in_order(a, matched_a)[:, :w] != _in_order(b, used)[:, :w]).sum(axis=1)
+    k = min(4, wa, wb)
+    prefix = np.cumprod(a[:, :k] == b[:, :k], axis=1).sum(axis=1) if k else np.zeros(n, np.int64)
+    return m, t // 2, prefix
+
+
+def _in_order(x: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The bytes of ``x`` at the set positions of ``bits``, packed left in order; -3 after them."""
+    n, w = x.shape
+    flags = ((bits[:, None] >> np.arange(w, dtype=np.uint64)[None, :]) & _ONE).astype(bool)
+    slot = np.where(flags, np.cumsum(flags, axis=1) - 1, w)
+    out = np.full((n, w + 1), -3, dtype=np.int16)
+    out[np.arange(n)[:, None], slot] = x
+    return out[:, :w]
+
+
+def _score_group(a_off, a_data, b_off, b_data, rows, la, lb, out) -> None:
+    ra, rb = la[rows], lb[rows]
+    ga = _gather(a_off, a_data, rows, ra, int(ra.max()), -1)
+    gb = _gather(b_off, b_data, rows, rb, int(rb.max()), -2)
+    if int(ra.max()) <= _BITS_MAX and int(rb.max()) <= _BITS_MAX:
+        m, t, prefix = _jaro_bits(ga, gb, ra, rb)
+    else:
+        m, t, prefix = _jaro_group(ga, gb, ra, rb)
+    j = np.zeros(len(rows), np.float64)
+    hit = m > 0
+    mf = m[hit].astype(np.float64)
+    j[hit] = (mf / ra[hit] + mf / rb[hit] + (mf - t[hit]) / mf) / 3.0
+    out[rows] = _winkler(j, prefix)
+
+
 def jaro_winkler_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaro-Winkler similarity of two aligned Arrow string arrays, as a float64 array."""
+    """Jaro-Winkler similarity of two aligned Arrow string arrays, as a float64 array.
+
+    Identical (left, right) pairs in a batch are scored once: chain names and repeated
+    addresses recur many times inside one block.
+    """
+    if isinstance(left, pa.ChunkedArray):
+        left = left.combine_chunks()
+    if isinstance(right, pa.ChunkedArray):
+        right = right.combine_chunks()
+    if len(left) > 1024:
+        pairs = pc.binary_join_element_wise(left, right, "\x00", null_handling="emit_null")
+        coded = pc.dictionary_encode(pairs)
+        if len(coded.dictionary) < 0.7 * len(left):
+            # the first row of each distinct pair stands for all its copies
+            idx = np.asarray(coded.indices.fill_null(-1))
+            order = np.unique(idx[idx >= 0], return_index=True)[1]
+            reps = np.nonzero(idx >= 0)[0][order]
+            scores = _score_arrays(left.take(pa.array(reps)), right.take(pa.array(reps)))
+            out = np.full(len(left), np.nan)
+            out[idx >= 0] = np.asarray(scores)[idx[idx >= 0]]
+            return pa.array(out, type=pa.float64(), mask=idx < 0)
+    return _score_arrays(left, right)
+
+
+def _score_arrays(left: pa.Array, right: pa.Array) -> pa.Array:
     a_off, a_data, a_valid = _byte_view(left)
     b_off, b_data, b_valid = _byte_view(right)
     n = len(a_valid)
@@ -119,26 +229,22 @@ def jaro_winkler_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(out, type=pa.float64())
     same = np.asarray(pc.fill_null(pc.equal(left, right), False))
     out[valid & same & (la > 0)] = 1.0
-    todo = np.nonzero(valid & ~same & (la > 0) & (lb > 0))[0]
-    if len(todo):
-        longest = np.maximum(la[todo], lb[todo])
-        order = todo[np.argsort(longest, kind="stable")]
+    todo = valid & ~same & (la > 0) & (lb > 0)
+    short = todo & (la <= _BITS_MAX) & (lb <= _BITS_MAX)
+    rows = np.nonzero(short)[0]
+    for start in range(0, len(rows), _MAX_GROUP_ROWS):
+        _score_group(a_off, a_data, b_off, b_data, rows[start : start + _MAX_GROUP_ROWS], la, lb, out)
+    long_rows = np.nonzero(todo & ~short)[0]
+    if len(long_rows):
+        longest = np.maximum(la[long_rows], lb[long_rows])
+        order = long_rows[np.argsort(longest, kind="stable")]
         longest = np.maximum(la[order], lb[order])
         start = 0
         while start < len(order):
             size = min(_MAX_GROUP_ROWS, len(order) - start)
             while size > 1 and size * int(longest[start + size - 1]) ** 2 > _GROUP_CELLS:
                 size //= 2
-            rows = order[start : start + size]
-            ra, rb = la[rows], lb[rows]
-            ga = _gather(a_off, a_data, rows, ra, int(ra.max()), -1)
-            gb = _gather(b_off, b_data, rows, rb, int(rb.max()), -2)
-            m, t, prefix = _jaro_group(ga, gb, ra, rb)
-            j = np.zeros(len(rows), np.float64)
-            hit = m > 0
-            mf = m[hit].astype(np.float64)
-            j[hit] = (mf / ra[hit] + mf / rb[hit] + (mf - t[hit]) / mf) / 3.0
-            out[rows] = _winkler(j, prefix)
+            _score_group(a_off, a_data, b_off, b_data, order[start : start + size], la, lb, out)
             start += size
     return pa.array(out, type=pa.float64(), mask=~valid)
 
