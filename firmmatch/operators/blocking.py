@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.operators.staging import small_side
+from firmmatch.plans.materialize import materialize
 
 KEY_COLUMNS = ("name_match", "address_norm", "zip5", "city_norm", "state_norm", "street_num", "phone10", "web_domain")
 RECORD_DISPLAY = ("source_file", "company_name", "address_1", "city", "state", "zip")
@@ -171,7 +172,7 @@ def candidate_pairs(
     passes = _pass_keys(config.passes, extra_keys)
     if hot is None:
         hot = hot_blocks(block_sizes(targets, config.passes, extra_keys), config.pairs_per_task)
-        hot = small_side(hot.checkpoint(), config.broadcast_max_rows)
+        hot = small_side(materialize(hot, "hot-blocks"), config.broadcast_max_rows)
     out = None
     for i, (name, keys) in enumerate(passes):
         part = pair_pass(

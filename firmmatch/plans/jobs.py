@@ -12,6 +12,7 @@ from firmmatch.config import DEFAULT_CONFIG
 from firmmatch.functions import standardize as N
 from firmmatch.operators import blocking, quality, reports, resolve, scoring, staging
 from firmmatch.plans import matching, pipeline
+from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST
 from firmmatch.sources.tables import TableSet, distinct_records, loaded_records
@@ -171,7 +172,7 @@ def _one_pass(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     staged = _staged(spark, tables_dir)
     keys = dict(DEFAULT_CONFIG.passes)[name]
     sizes = blocking.block_sizes(staged.targets, [(name, keys)])
-    hot = staging.small_side(blocking.hot_blocks(sizes, DEFAULT_CONFIG.pairs_per_task).checkpoint(), DEFAULT_CONFIG.broadcast_max_rows)
+    hot = staging.small_side(materialize(blocking.hot_blocks(sizes, DEFAULT_CONFIG.pairs_per_task), "hot-blocks"), DEFAULT_CONFIG.broadcast_max_rows)
     pairs = blocking.pair_pass(staged.probe(), staged.targets, keys, hot)
     return pairs.select("record_key", F.col("t_target_id").alias("target_id"), F.col("t_target_kind").alias("target_kind"))
 
@@ -446,8 +447,8 @@ class _Build:
         self.master = t.master()
         self.records = loaded_records(t.incoming(), t.ledger())
         self.staged = matching.stage(self.master, self.records, t.aliases(), DEFAULT_CONFIG, order_major)
-        self.duplicates = matching.scored_pairs(self.staged, duplicates_only=True).checkpoint()
-        self.status = matching.verdicts(self.staged, self.duplicates).checkpoint()
+        self.duplicates = materialize(matching.scored_pairs(self.staged, duplicates_only=True), "duplicates")
+        self.status = materialize(matching.verdicts(self.staged, self.duplicates), "status")
         start = resolve.master_max_id(self.staged.master)
         self.inserts = resolve.insert_set(resolve.assign_ids(self.status, start, DEFAULT_CONFIG, order_major))
         self.dimension = resolve.company_dimension(self.master, self.inserts)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.operators import blocking, resolve, scoring, staging
+from firmmatch.plans.materialize import materialize
+from firmmatch.sources.tables import spread, spread_if_narrow
 
 
 @dataclass
@@ -30,19 +32,19 @@ def stage(
     aliases: DataFrame,
     config: MatchConfig = DEFAULT_CONFIG,
     order_major: str = "source_file",
-    materialize: bool = True,
+    write_copies: bool = True,
 ) -> Staged:
     """Stage both sides once; every later step reads the materialized copies.
 
     ``records`` are distinct records; ``order_major`` names the column that, with row_num,
-    decides which record is earlier. Materializing uses ``DataFrame.checkpoint``, which writes
-    to the cluster's shared checkpoint folder and so also survives a lost executor.
+    decides which record is earlier. Materializing writes Parquet into the cluster's shared
+    checkpoint folder, so later steps read it once computed and survive a lost executor.
     """
-    stg_master = staging.stage_master(master, aliases, config)
+    stg_master = staging.stage_master(spread_if_narrow(master, "company_id"), aliases, config)
     stg_records = blocking.with_order(staging.stage_records(records, aliases, config), order_major)
-    if materialize:
-        stg_master = stg_master.checkpoint()
-        stg_records = stg_records.checkpoint()
+    if write_copies:
+        stg_master = materialize(stg_master, "stg-company")
+        stg_records = materialize(stg_records, "stg-records")
     targets = blocking.match_targets(stg_master, stg_records)
     return Staged(stg_master, stg_records, targets, config)
 
@@ -57,6 +59,9 @@ def scored_pairs(staged: Staged, duplicates_only: bool = False, probe: DataFrame
     """
     extra = ("street_num",) if duplicates_only else ()
     pairs = blocking.candidate_pairs(probe if probe is not None else staged.probe(), staged.targets, staged.config, extra)
+    if duplicates_only:
+        # few pairs, each scored in Python: spread them over all cores before scoring
+        pairs = spread(pairs)
     scored = scoring.score_pairs(pairs, staged.config)
     if duplicates_only:
         scored = scored.where(F.col("match_class") == "duplicate")

@@ -44,9 +44,30 @@ class TableSet:
         return self.read("run_history")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Used where the next step is CPU-heavy per row (regex cleaning, scoring): an explicit
+    repartition keeps its partition count, where an adaptive shuffle would merge small-in-bytes
+    partitions into a handful of long tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
+def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread ``df`` only when its scan yields fewer partitions than the cluster's cores."""
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return spread(df, *keys)
+
+
 def distinct_records(incoming: DataFrame) -> DataFrame:
-    """One row per (source_file, row_num): a file delivered again repeats identical rows."""
-    return incoming.dropDuplicates(["source_file", "row_num"])
+    """One row per (source_file, row_num): a file delivered again repeats identical rows.
+
+    The rows are hash-partitioned on the key once; removing the copies reuses that partitioning.
+    """
+    return spread(incoming, "source_file", "row_num").dropDuplicates(["source_file", "row_num"])
 
 
 def loaded_records(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
