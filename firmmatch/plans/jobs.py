@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG
 from firmmatch.functions import standardize as N
-from firmmatch.operators import blocking, quality, reports, resolve, scoring, staging
+from firmmatch.operators import blocking, clusters, quality, reports, resolve, scoring, staging
 from firmmatch.plans import matching, pipeline
 from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
@@ -336,6 +336,11 @@ def flag_name_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve.name_collisions(staged.master, staged.records)
 
 
+def duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of master companies and records linked by duplicate pairs, transitively."""
+    return clusters.duplicate_clusters(_duplicates(spark, tables_dir)[1])
+
+
 def hot_block_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Block sizes per pass and key, and the pairs each block forms."""
     return reports.hot_block_report(_staged(spark, tables_dir).targets, DEFAULT_CONFIG)
