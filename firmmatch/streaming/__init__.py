@@ -1,0 +1 @@
+"""Structured Streaming: import purchased list files as they arrive."""
