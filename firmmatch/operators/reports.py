@@ -169,4 +169,42 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def console_entries(
+    summary: DataFrame,
+    status_counts_df: DataFrame,
+    runs: DataFrame,
+    queue: DataFrame,
+    row_counts: DataFrame,
+    audit: DataFrame,
+    sample: DataFrame,
+) -> DataFrame:
+    """Everything the operator console shows after a run, as (section, position, item, value).
+
+    One long table keeps the console a single read: the summary metrics, verdict counts, the
+    run log, the pending queue, table row counts, the newest audit rows and a master sample.
+    """
+
+    def text(c):
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+    parts = [
+        summary.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in summary.columns]), F.array(*[F.col(c).cast("string") for c in summary.columns])
+        )).alias("item", "value")).select(F.lit("summary").alias("section"), F.lit(0).cast("long").alias("position"), "item", "value"),
+        status_counts_df.select(F.lit("status").alias("section"), F.lit(0).cast("long").alias("position"), F.col("status").alias("item"), text("records").alias("value")),
+        runs.select(F.lit("history").alias("section"), F.col("run_id").alias("position"), F.col("action").alias("item"),
+                    F.concat_ws(" ", text("run_at"), text("source_file"), text("companies_added"), text("companies_total")).alias("value")),
+        queue.select(F.lit("queue").alias("section"), F.col("queue_pos").alias("position"), F.col("source_file").alias("item"), text("arrived_at").alias("value")),
+        row_counts.select(F.lit("row_counts").alias("section"), F.lit(0).cast("long").alias("position"), F.col("table_name").alias("item"), text("row_count").alias("value")),
+        audit.select(F.lit("audit").alias("section"), F.lit(0).cast("long").alias("position"), F.col("model_name").alias("item"),
+                     F.concat_ws(" ", text("row_count"), text("loaded_at")).alias("value")),
+        sample.select(F.lit("sample").alias("section"), F.col("company_id").alias("position"), F.col("company_name").alias("item"),
+                      F.concat_ws(" | ", *[text(c) for c in sample.columns[2:]]).alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 __all__ = ["MASTER_COLUMNS"]

@@ -541,6 +541,23 @@ def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Console data after a build: summary, verdicts, run log, queue, row counts, audit, sample."""
+    b = _Build(spark, tables_dir)
+    counts = reports.table_row_counts(
+        {"dim_record_status": b.status, "dim_company_duplicates": b.duplicates, "dim_purchased_company": b.inserts, "dim_company": b.dimension}
+    )
+    return reports.console_entries(
+        reports.import_summary(b.dimension, b.status),
+        reports.status_counts(b.status),
+        reports.load_history(b.t.run_history()),
+        reports.pending_files(b.t.list_files(), b.t.ledger()),
+        counts,
+        reports.recent_audit(b.t.audit(), 20),
+        reports.sample_rows(b.master, 10),
+    )
+
+
 def new_since_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companies of the fresh dimension whose id the previous snapshot lacks."""
     b = _Build(spark, tables_dir)
