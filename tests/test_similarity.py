@@ -41,7 +41,7 @@ text = st.one_of(st.none(), st.text(alphabet="abcde é", max_size=70))
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.tuples(text, text), min_size=1, max_size=3000))
-def test_vectorized_equals_reference(pairs):
+def test_vectorized_equals_plain_python(pairs):
     a = [p[0] for p in pairs]
     b = [p[1] for p in pairs]
     got = jaro_winkler_arrow(pa.array(a, pa.string()), pa.array(b, pa.string())).to_pylist()
