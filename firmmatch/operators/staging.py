@@ -50,10 +50,18 @@ def alias_map(aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
-def resolve_aliases(df: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``name_match``: the canonical brand name of ``name_norm`` (one hop), else ``name_norm``."""
+def alias_targets(aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The applicable part of the alias map (alias_norm → target), broadcast if counted small."""
     amap = alias_map(aliases, config).where(F.col("target").isNotNull()).select("alias_norm", "target")
-    amap = small_side(amap, config.broadcast_max_rows)
+    return small_side(amap, config.broadcast_max_rows)
+
+
+def resolve_aliases(df: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG, targets: DataFrame | None = None) -> DataFrame:
+    """Add ``name_match``: the canonical brand name of ``name_norm`` (one hop), else ``name_norm``.
+
+    ``targets`` is a prepared :func:`alias_targets` table, to share one across several inputs.
+    """
+    amap = targets if targets is not None else alias_targets(aliases, config)
     joined = df.join(amap, df["name_norm"] == amap["alias_norm"], "left")
     return joined.withColumn("name_match", F.coalesce(F.col("target"), F.col("name_norm"))).drop(
         "alias_norm", "target"
@@ -75,13 +83,13 @@ def _keys(df: DataFrame, name, address, city, state, zip_, phone, website, confi
     return df.withColumn("street_num", N.street_number("address_norm"))
 
 
-def stage_master(master: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+def stage_master(master: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG, targets: DataFrame | None = None) -> DataFrame:
     """Every master row plus its match keys."""
     df = _keys(master, "company_name", "address", "city", "state", "zip", "phone_number", "website", config)
-    return resolve_aliases(df, aliases, config)
+    return resolve_aliases(df, aliases, config, targets)
 
 
-def stage_records(records: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+def stage_records(records: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG, targets: DataFrame | None = None) -> DataFrame:
     """Every distinct purchased record plus ``record_key`` and the same match keys as master.
 
     The address key is built from all three address lines, so a suite on line two still counts.
@@ -89,4 +97,4 @@ def stage_records(records: DataFrame, aliases: DataFrame, config: MatchConfig =
     df = records.withColumn("record_key", N.record_key("source_file", "row_num"))
     address = N.record_address_source("address_1", "address_2", "address_3")
     df = _keys(df, "company_name", address, "city", "state", "zip", "primary_phone_number", "website", config)
-    return resolve_aliases(df, aliases, config)
+    return resolve_aliases(df, aliases, config, targets)

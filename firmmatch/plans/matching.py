@@ -40,8 +40,10 @@ def stage(
     decides which record is earlier. Materializing writes Parquet into the cluster's shared
     checkpoint folder, so later steps read it once computed and survive a lost executor.
     """
-    stg_master = staging.stage_master(spread_if_narrow(master, "company_id"), aliases, config)
-    stg_records = blocking.with_order(staging.stage_records(records, aliases, config), order_major)
+    targets = materialize(staging.alias_targets(aliases, config), "alias-targets")
+    targets = staging.small_side(targets, config.broadcast_max_rows)
+    stg_master = staging.stage_master(spread_if_narrow(master, "company_id"), aliases, config, targets)
+    stg_records = blocking.with_order(staging.stage_records(records, aliases, config, targets), order_major)
     if write_copies:
         stg_master = materialize(stg_master, "stg-company")
         stg_records = materialize(stg_records, "stg-records")

@@ -199,3 +199,121 @@ BY_QUERY = {
     "record_status": RECORD_STATUS,
     "assign_ids": ASSIGN_IDS,
 }
+
+
+def _distinct_values(select_a: str, select_b: str, col: str, expr: str, out: str) -> str:
+    return f"SELECT {col}, {expr} AS {out} FROM (SELECT {select_a} AS {col} FROM crm_company UNION SELECT {select_b} FROM incoming_list)"
+
+
+NORMALIZE_NAMES = _distinct_values("company_name", "company_name", "company_name", _name("company_name"), "name_norm")
+NORMALIZE_ADDRESSES = _distinct_values("address", "address_1", "address", _address("address"), "address_norm")
+NORMALIZE_ZIPS = _distinct_values("zip", "zip", "zip", f"left({_digits('zip')}, 5)", "zip5")
+NORMALIZE_PHONES = _distinct_values("phone_number", "primary_phone_number", "phone", f"right({_digits('phone')}, 10)", "phone10")
+EXTRACT_DOMAINS = (
+    "SELECT website, nullif(regexp_replace(regexp_replace(regexp_replace(lower(trim(website, ' ')), '^https?://', ''), "
+    "'^www\\.', ''), '[/?#](.|\\n)*$', ''), '') AS web_domain "
+    "FROM (SELECT website FROM crm_company UNION SELECT website FROM incoming_list)"
+)
+NORMALIZE_LOCALITY = (
+    "SELECT city, state, nullif(lower(trim(city, ' ')), '') AS city_norm, nullif(upper(trim(state, ' ')), '') AS state_norm "
+    "FROM (SELECT city, state FROM crm_company UNION SELECT city, state FROM incoming_list)"
+)
+FORMAT_PHONES = (
+    "SELECT phone_number, CASE WHEN length(regexp_replace(phone_number, '[^0-9]', '', 'g')) = 10 THEN "
+    "'(' || substr(regexp_replace(phone_number, '[^0-9]', '', 'g'), 1, 3) || ') ' || "
+    "substr(regexp_replace(phone_number, '[^0-9]', '', 'g'), 4, 3) || '-' || "
+    "substr(regexp_replace(phone_number, '[^0-9]', '', 'g'), 7, 4) ELSE phone_number END AS phone_display "
+    "FROM (SELECT DISTINCT phone_number FROM crm_company)"
+)
+TIDY_MASTER = (
+    "SELECT company_id, trim(regexp_replace(coalesce(company_name, ''), ' {2,}', ' ', 'g'), ' ') AS company_name, "
+    "trim(regexp_replace(coalesce(address, ''), ' {2,}', ' ', 'g'), ' ') AS address, trim(city, ' ') AS city, "
+    "upper(trim(state, ' ')) AS state, trim(zip, ' ') AS zip, phone_number, website, primary_contact FROM crm_company"
+)
+_KEY = "source_file || '-' || CASE WHEN row_num < 1000 THEN lpad(CAST(row_num AS VARCHAR), 3, '0') ELSE CAST(row_num AS VARCHAR) END"
+ADD_RECORD_KEYS = f"SELECT source_file, row_num, {_KEY} AS record_key FROM (SELECT DISTINCT source_file, row_num FROM incoming_list)"
+CHECK_UNIQUE = f"SELECT {_KEY} AS record_key, count(*) AS occurrences FROM incoming_list GROUP BY 1 HAVING count(*) > 1"
+CHECK_NOT_NULL = (
+    f"SELECT {_KEY} AS record_key, source_file, row_num FROM (SELECT DISTINCT source_file, row_num, company_name FROM incoming_list) "
+    "WHERE company_name IS NULL"
+)
+CHECK_ISSUED_IDS = (
+    "SELECT s.company_id, s.source_record_key, s.company_name AS snapshot_name, c.company_name AS master_name "
+    "FROM company_snapshot s JOIN crm_company c USING (company_id) WHERE s.source <> 'crm_company'"
+)
+CHECK_MATCH_KEYS = "WITH " + STAGING + """
+SELECT 'crm' AS side, CAST(company_id AS VARCHAR) AS offender FROM stg_company WHERE coalesce(name_match, '') = ''
+UNION ALL
+SELECT 'purchased', record_key FROM stg_records WHERE coalesce(name_match, '') = ''"""
+NAIVE_IMPORT = "WITH " + STAGING + """,
+rows AS (
+  SELECT company_name, address, city, state, zip, phone_number, 'crm_company' AS source, name_match AS cluster_key FROM stg_company
+  UNION ALL
+  SELECT company_name, address_1, city, state, zip, primary_phone_number, source_file || '.csv', name_match FROM stg_records
+)
+SELECT *, count(*) OVER (PARTITION BY cluster_key) > 1 AS in_cluster FROM rows"""
+FLAG_NAME_COLLISIONS = "WITH " + STAGING + """,
+rows AS (
+  SELECT name_match AS cluster_key, 1 AS m, 0 AS r FROM stg_company
+  UNION ALL SELECT name_match, 0, 1 FROM stg_records
+)
+SELECT cluster_key, sum(m)::BIGINT AS master_rows, sum(r)::BIGINT AS record_rows, sum(m) + sum(r) > 1 AS in_cluster
+FROM rows GROUP BY cluster_key"""
+HOT_BLOCK_REPORT = "WITH " + STAGING + """,
+keyed AS (
+  SELECT 'zip' AS pass, zip5 AS block_key, target_kind FROM targets WHERE zip5 IS NOT NULL
+  UNION ALL SELECT 'locality', city_norm || '|' || state_norm, target_kind FROM targets
+    WHERE city_norm IS NOT NULL AND state_norm IS NOT NULL
+  UNION ALL SELECT 'phone', phone10, target_kind FROM targets WHERE phone10 IS NOT NULL
+  UNION ALL SELECT 'domain', web_domain, target_kind FROM targets WHERE web_domain IS NOT NULL
+),
+sizes AS (
+  SELECT pass, block_key, count(*) FILTER (WHERE target_kind = 'crm') AS m,
+         count(*) FILTER (WHERE target_kind = 'purchased') AS r
+  FROM keyed GROUP BY ALL
+)
+SELECT pass, block_key, m AS master_rows, r AS record_rows, r * m + r * (r - 1) // 2 AS candidate_pairs
+FROM sizes WHERE r > 0"""
+BEST_MATCH = "WITH " + SCORED + """
+SELECT record_key, matched_side, matched_id, matched_name, name_sim FROM best"""
+DUPLICATE_TOTALS = "WITH " + SCORED + """
+SELECT count(*) AS pairs, count(DISTINCT record_key) AS records FROM scored WHERE match_class = 'duplicate'"""
+PENDING_FILES = (
+    "SELECT source_file, file_name, arrived_at, row_number() OVER (ORDER BY source_file) AS queue_pos "
+    "FROM list_files WHERE source_file NOT IN (SELECT source_file FROM load_ledger)"
+)
+LATE_FILE_REPORT = (
+    "SELECT f.source_file, f.load_seq, l.arrived_at, count(*) AS overtaken_by FROM load_ledger f "
+    "JOIN load_ledger g ON g.source_file > f.source_file AND g.load_seq < f.load_seq "
+    "LEFT JOIN list_files l ON l.source_file = f.source_file GROUP BY ALL"
+)
+LOAD_DELTAS = (
+    "SELECT run_id, run_at, action, companies_total, "
+    "companies_total - lag(companies_total) OVER (ORDER BY run_at, run_id) AS total_delta FROM run_history"
+)
+
+BY_QUERY.update(
+    {
+        "normalize_names": NORMALIZE_NAMES,
+        "normalize_addresses": NORMALIZE_ADDRESSES,
+        "normalize_zips": NORMALIZE_ZIPS,
+        "normalize_phones": NORMALIZE_PHONES,
+        "extract_domains": EXTRACT_DOMAINS,
+        "normalize_locality": NORMALIZE_LOCALITY,
+        "format_phones": FORMAT_PHONES,
+        "tidy_master": TIDY_MASTER,
+        "add_record_keys": ADD_RECORD_KEYS,
+        "check_unique": CHECK_UNIQUE,
+        "check_not_null": CHECK_NOT_NULL,
+        "check_issued_ids": CHECK_ISSUED_IDS,
+        "check_match_keys": CHECK_MATCH_KEYS,
+        "naive_import": NAIVE_IMPORT,
+        "flag_name_collisions": FLAG_NAME_COLLISIONS,
+        "hot_block_report": HOT_BLOCK_REPORT,
+        "best_match": BEST_MATCH,
+        "duplicate_totals": DUPLICATE_TOTALS,
+        "pending_files": PENDING_FILES,
+        "late_file_report": LATE_FILE_REPORT,
+        "load_deltas": LOAD_DELTAS,
+    }
+)

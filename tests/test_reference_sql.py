@@ -1,5 +1,6 @@
 """Spark jobs against the DuckDB statements of what they return, on the smallest tables."""
 
+import datetime
 import math
 
 import duckdb
@@ -11,11 +12,16 @@ from firmmatch.plans.reference_sql import BY_QUERY
 TABLES = ("crm_company", "incoming_list", "list_files", "load_ledger", "company_alias", "company_snapshot", "build_audit", "run_history")
 
 
+def _value(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return round(v, 12)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _norm(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(round(v, 12) if isinstance(v, float) and not math.isnan(v) else v for v in r))
-    return sorted(out, key=repr)
+    return sorted((tuple(_value(v) for v in r) for r in rows), key=repr)
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
