@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
-from firmmatch.operators import quality, reports, resolve
+from firmmatch.operators import blocking, quality, reports, resolve, staging
 from firmmatch.plans import matching
+from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import BUILD_AUDIT, DIMENSION_COLUMNS, INCOMING_LIST, RUN_HISTORY
-from firmmatch.sources.tables import distinct_records
+from firmmatch.sources.tables import distinct_records, loaded_records
 
 PUBLISHED_MODELS = ("dim_company_duplicates", "dim_record_status", "dim_purchased_company", "dim_company", "dm_naive_import")
 
@@ -235,6 +237,26 @@ def next_pending(list_files: DataFrame, ledger: DataFrame) -> str | None:
     return row[0][0] if row else None
 
 
+def _by_file(store: Store, name: str) -> str:
+    return f"{store.root}/incremental/{name}"
+
+
+def _write_by_file(store: Store, name: str, df: DataFrame) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file")
+        .parquet(_by_file(store, name))
+    )
+
+
+def _read_by_file(store: Store, name: str, schema) -> DataFrame | None:
+    try:
+        return store.spark.read.schema(schema).parquet(_by_file(store, name))
+    except AnalysisException:
+        return None
+
+
 def load_next(
     spark: SparkSession,
     master: DataFrame,
@@ -249,6 +271,12 @@ def load_next(
     Records are matched in load order (load_seq, row_num). Returns None when nothing is pending
     (and writes nothing). A restart after a stop lands the file again over its own partition,
     so it is imported once.
+
+    The first load in a store runs the whole build and keeps its staged records and verdicts
+    by file. Later loads match only the new file against master and every stored record (a
+    verdict depends only on master and earlier records, so stored verdicts stay valid while
+    master and aliases are unchanged), issue ids above every id already in the dimension, and
+    upsert only the new companies.
     """
     run = Run.start()
     ledger = store.ledger()
@@ -259,10 +287,66 @@ def load_next(
     seq = (seq or 0) + 1
     rows = distinct_records(incoming.where(F.col("source_file") == nxt))
     store.land(rows.select(*INCOMING_LIST.fieldNames()))
+    stored = None
+    if ledger.count() > 0:
+        stored = _read_by_file(store, "staged_records", _staged_schema(spark, master, aliases, config))
+        if stored is not None:
+            loaded = {r[0] for r in ledger.select("source_file").collect()}
+            kept = {r[0] for r in stored.select("source_file").distinct().collect()}
+            stored = stored if loaded <= kept | _header_only(store, loaded) else None
     store.record_load(nxt, seq, run)
-    landed = store.landed(INCOMING_LIST).drop("load_seq")
+    if stored is None:
+        landed = store.landed(INCOMING_LIST).drop("load_seq")
+        previous = store.read("dim_company")
+        result = import_lists(spark, master, landed, aliases, store.ledger(), store, config, previous, "load_seq", run)
+        staged = matching.stage(master, loaded_records(landed, store.ledger()), aliases, config, "load_seq")
+        _write_by_file(store, "staged_records", staged.records)
+        _write_by_file(store, "duplicate_pairs", result.tables["trn_scored_pairs"])
+        return result
+    return _load_incremental(spark, master, aliases, store, config, nxt, seq, stored, run)
+
+
+def _header_only(store: Store, files: set[str]) -> set[str]:
+    landed = store.spark.read.schema(INCOMING_LIST).parquet(f"{store.root}/landing") if files else None
+    present = {r[0] for r in landed.select("source_file").distinct().collect()} if landed is not None else set()
+    return files - present
+
+
+def _staged_schema(spark, master, aliases, config):
+    empty = spark.createDataFrame([], INCOMING_LIST).withColumn("load_seq", F.lit(0).cast("long"))
+    return matching.stage(master.limit(0), empty, aliases, config, "load_seq", write_copies=False).records.schema
+
+
+def _load_incremental(spark, master, aliases, store: Store, config, nxt: str, seq: int, stored: DataFrame, run: Run) -> ImportResult:
+    landed = store.landed(INCOMING_LIST).where(F.col("source_file") == nxt)
+    stg_master = materialize(staging.stage_master(master, aliases, config), "stg-company")
+    new = blocking.with_order(staging.stage_records(distinct_records(landed.drop("load_seq")).withColumn("load_seq", F.lit(seq).cast("long")), aliases, config), "load_seq")
+    _write_by_file(store, "staged_records", new)
+    records = store.spark.read.schema(stored.schema).parquet(_by_file(store, "staged_records"))
+    staged = matching.Staged(stg_master, records, blocking.match_targets(stg_master, records), config)
+    probe = staged.probe().where(F.col("source_file") == nxt)
+    dups_new = matching.scored_pairs(staged, duplicates_only=True, probe=probe)
+    _write_by_file(store, "duplicate_pairs", dups_new)
+    duplicates = store.spark.read.parquet(_by_file(store, "duplicate_pairs"))
+    status = materialize(matching.verdicts(staged, duplicates), "status")
     previous = store.read("dim_company")
-    return import_lists(spark, master, landed, aliases, store.ledger(), store, config, previous, "load_seq", run)
+    top = max(resolve.master_max_id(master), resolve.master_max_id(previous) if previous is not None else 0)
+    new_ids = resolve.insert_set(resolve.assign_ids(status.where(F.col("source_file") == nxt), top, config, "load_seq"))
+    prior = store.read("dim_purchased_company")
+    inserts = new_ids if prior is None else prior.drop("run_timestamp").unionByName(new_ids)
+    ts = run.stamp()
+    updates = resolve.company_dimension(master, new_ids).withColumn("run_timestamp", ts)
+    tables = {
+        "trn_scored_pairs": duplicates,
+        "dim_company_duplicates": resolve.duplicate_report(duplicates).withColumn("run_timestamp", ts),
+        "dim_record_status": status.select(*resolve.RECORD_STATUS_COLUMNS, "row_num").withColumn("run_timestamp", ts),
+        "dim_purchased_company": inserts.withColumn("run_timestamp", ts),
+        "dim_company": upsert_dimension(previous, updates),
+        "dm_naive_import": resolve.naive_import(stg_master, records).withColumn("run_timestamp", ts),
+    }
+    written, results, published, audit_rows = publish_build(spark, store, aliases, staged, tables, run)
+    _log_run(spark, store, run, "load_next", nxt, results, written)
+    return ImportResult(status.select(*VERDICT_COLUMNS, "load_seq"), written, results, published, audit_rows, run)
 
 
 def reset_import(spark: SparkSession, master: DataFrame, store: Store) -> DataFrame:

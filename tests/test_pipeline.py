@@ -69,6 +69,12 @@ def test_file_by_file_equals_one_shot_in_name_order(spark):
     dim = store.read("dim_company")
     new = sum(1 for s, _ in EXPECTED_STATUS.values() if s == "new")
     assert dim.count() == 5 + new
+    # later files were matched on their own against the stored records
+    assert spark.read.parquet(f"{store.root}/incremental/staged_records").select("source_file").distinct().count() == 3
+    # ids issued file by file equal the one-shot ids when files load in name order
+    ids = {r["source_record_key"]: r["company_id"] for r in store.read("dim_purchased_company").collect()}
+    one_shot = pipeline.import_lists(spark, master, incoming, aliases, _ledger(spark, ["list_a", "list_b", "list_c"]), Store.fresh(spark, "test"))
+    assert ids == {r["source_record_key"]: r["company_id"] for r in one_shot.tables["dim_purchased_company"].collect()}
 
 
 def test_reset_keeps_audit_and_rebuilds_from_master(spark):
