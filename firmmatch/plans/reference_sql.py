@@ -99,18 +99,20 @@ _PASS_CONDITIONS = {
 _EARLIER = "(t.target_kind = 'crm' OR t.target_file < r.source_file OR (t.target_file = r.source_file AND t.t_row < r.row_num))"
 
 
-def block_pass(name: str) -> str:
+def block_pass(name: str, earlier: str = _EARLIER) -> str:
     """Pairs of one blocking pass."""
     return (
         f"SELECT r.record_key, t.target_id, t.target_kind FROM stg_records r JOIN targets t "
-        f"ON {_PASS_CONDITIONS[name]} AND {_EARLIER}"
+        f"ON {_PASS_CONDITIONS[name]} AND {earlier}"
     )
 
 
-SCORED = STAGING + ",\n" + f"""
-candidates AS (
-  {' UNION '.join(block_pass(p) for p in _PASS_CONDITIONS)}
-),
+def _scored(staging: str, earlier: str) -> str:
+    passes = " UNION ".join(block_pass(p, earlier) for p in _PASS_CONDITIONS)
+    return staging + ",\ncandidates AS (\n  " + passes + "\n)," + _SCORING
+
+
+_SCORING = """
 signals AS (
   SELECT r.record_key, r.source_file, r.company_name, r.address_1, r.city, r.state, r.zip,
     CASE WHEN t.target_kind = 'crm' THEN 'crm' WHEN t.target_file = r.source_file THEN 'within_file'
@@ -147,6 +149,8 @@ best AS (
   WHERE pick = 1
 )"""
 
+SCORED = _scored(STAGING, _EARLIER)
+
 RECORD_STATUS = "WITH " + SCORED + """
 SELECT r.record_key, r.source_file, r.company_name, r.address_1, r.address_2, r.address_3, r.city, r.state,
   r.zip, r.website, r.primary_phone_number, r.phone10,
@@ -317,3 +321,33 @@ BY_QUERY.update(
         "load_deltas": LOAD_DELTAS,
     }
 )
+
+
+# Load order: the ledger's files plus the first pending file (binary name order) with the next
+# load_seq; "earlier" is (load_seq, row_num).
+_LOADED_RECORDS = """records AS (
+  SELECT * FROM (
+    SELECT i.*, l.load_seq, row_number() OVER (PARTITION BY i.source_file, i.row_num) AS copy_no
+    FROM incoming_list i JOIN (
+      SELECT source_file, load_seq FROM load_ledger
+      UNION ALL
+      SELECT min(source_file), (SELECT coalesce(max(load_seq), 0) + 1 FROM load_ledger)
+      FROM list_files WHERE source_file NOT IN (SELECT source_file FROM load_ledger)
+    ) l USING (source_file))
+  WHERE copy_no = 1
+)"""
+_LOAD_STAGING = (
+    STAGING[: STAGING.index("records AS (")] + _LOADED_RECORDS + ",\n" + STAGING[STAGING.index("m0 AS (") :]
+).replace("NULL AS target_file, NULL AS t_row,", "NULL AS target_file, NULL AS t_row, NULL AS t_seq,").replace(
+    "SELECT record_key, 'purchased', source_file, row_num,", "SELECT record_key, 'purchased', source_file, row_num, load_seq,"
+)
+_LOAD_EARLIER = "(t.target_kind = 'crm' OR t.t_seq < r.load_seq OR (t.t_seq = r.load_seq AND t.t_row < r.row_num))"
+
+LOAD_NEXT_LIST = "WITH " + _scored(_LOAD_STAGING, _LOAD_EARLIER) + """
+SELECT r.record_key, r.source_file, r.row_num, r.load_seq,
+  CASE b.matched_side WHEN 'crm' THEN 'duplicate_of_crm' WHEN 'cross_file' THEN 'duplicate_cross_file'
+       WHEN 'within_file' THEN 'duplicate_within_file' ELSE 'new' END AS status,
+  b.matched_id, b.matched_name
+FROM stg_records r LEFT JOIN best b USING (record_key)"""
+
+BY_QUERY["load_next_list"] = LOAD_NEXT_LIST
