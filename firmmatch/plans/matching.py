@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.operators import blocking, resolve, scoring, staging
 from firmmatch.plans.materialize import materialize
-from firmmatch.sources.tables import spread, spread_if_narrow
+from firmmatch.sources.tables import is_narrow, spread, spread_if_narrow
 
 
 @dataclass
@@ -61,8 +61,8 @@ def scored_pairs(staged: Staged, duplicates_only: bool = False, probe: DataFrame
     """
     extra = ("street_num",) if duplicates_only else ()
     pairs = blocking.candidate_pairs(probe if probe is not None else staged.probe(), staged.targets, staged.config, extra)
-    if duplicates_only:
-        # few pairs, each scored in Python: spread them over all cores before scoring
+    if duplicates_only and is_narrow(staged.records):
+        # few pairs from a small input, each scored in Python: spread them over all cores
         pairs = spread(pairs)
     scored = scoring.score_pairs(pairs, staged.config)
     if duplicates_only:

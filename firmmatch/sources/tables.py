@@ -55,19 +55,25 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
-def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread ``df`` only when its scan yields fewer partitions than the cluster's cores."""
-    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return spread(df, *keys)
+def is_narrow(df: DataFrame) -> bool:
+    """Whether a scan of ``df`` yields fewer partitions than the cluster has cores.
+
+    Only call it on a table scan (no shuffle in its plan): planning that is cheap.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
-def distinct_records(incoming: DataFrame) -> DataFrame:
-    """One row per (source_file, row_num): a file delivered again repeats identical rows.
+def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread ``df`` only when its scan yields fewer partitions than the cluster's cores.
 
-    The rows are hash-partitioned on the key once; removing the copies reuses that partitioning.
+    A large input already arrives in many splits, and its shuffles stay sized by AQE.
     """
-    return spread(incoming, "source_file", "row_num").dropDuplicates(["source_file", "row_num"])
+    return spread(df, *keys) if is_narrow(df) else df
+
+
+def distinct_records(incoming: DataFrame) -> DataFrame:
+    """One row per (source_file, row_num): a file delivered again repeats identical rows."""
+    return incoming.dropDuplicates(["source_file", "row_num"])
 
 
 def loaded_records(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
