@@ -268,8 +268,10 @@ def scored_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _duplicates(spark: SparkSession, tables_dir: str) -> tuple[matching.Staged, DataFrame]:
+    """Staged tables and the duplicate pairs, written once: a sort or a second reader would
+    otherwise score the pairs again."""
     staged = _staged(spark, tables_dir)
-    return staged, matching.scored_pairs(staged, duplicates_only=True)
+    return staged, materialize(matching.scored_pairs(staged, duplicates_only=True), "duplicates")
 
 
 def duplicate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +291,7 @@ def best_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _status(spark: SparkSession, tables_dir: str) -> tuple[matching.Staged, DataFrame]:
     staged, dups = _duplicates(spark, tables_dir)
-    return staged, matching.verdicts(staged, dups)
+    return staged, materialize(matching.verdicts(staged, dups), "status")
 
 
 def record_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
