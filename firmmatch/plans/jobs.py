@@ -493,8 +493,11 @@ def upsert_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit rows one build appends: one per published model."""
-    return _import(spark, tables_dir)[1].audit
+    """The audit rows one build appends: one per published model.
+
+    The build upserts the previous dimension snapshot, so dim_company counts the upserted rows.
+    """
+    return _import(spark, tables_dir, existing=True)[1].audit
 
 
 def run_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
