@@ -50,9 +50,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     current = materialize(_canonical(edges), "cc")
     for _ in range(max_rounds):
         nxt = materialize(_canonical(_small_star(_canonical(_large_star(current)))), "cc")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # both edge sets are distinct, so equal sizes and no new edge mean no change
+        same = nxt.count() == current.count() and nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0
         current = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
