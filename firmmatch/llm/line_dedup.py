@@ -18,11 +18,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from firmmatch.llm.keys import DOC_KEY, with_doc_key
 from firmmatch.plans.materialize import materialize
 
 MIN_WORDS = 50
 
-_DOC = ["doc_a", "doc_b"]
 _WORD = r"[^\x20\x09-\x0D]+"
 #: Blank lines belong to the line before them.
 _LINE_END = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
@@ -32,14 +32,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, _LINE_END)
 
 
-def _with_doc_key(docs: DataFrame) -> DataFrame:
-    """Add a 128-bit key that only rows with the same id and text share."""
-    return docs.withColumns({
-        "doc_a": F.xxhash64(F.col("doc_id").cast("string"), F.lit(0), F.col("text")),
-        "doc_b": F.xxhash64(F.lit(1), F.col("text"), F.col("doc_id").cast("string")),
-    })
-
-
 def _rank(rows: DataFrame, names: list[str], label: str) -> DataFrame:
     """Replace the columns ``names`` by ``rank``, their place in sorted order; rows whose values
     occur once are settled and dropped."""
@@ -50,13 +42,13 @@ def _rank(rows: DataFrame, names: list[str], label: str) -> DataFrame:
 
 def _candidate_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """The shortest runs of repeated lines with ``min_words`` words that start or end at each line."""
-    doc = Window.partitionBy(*_DOC)
+    doc = Window.partitionBy(*DOC_KEY)
     before = F.coalesce(F.sum("words").over(doc.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     summed = lines.withColumn("before", before).withColumn("after", F.col("before") + F.col("words"))
     ahead = doc.orderBy("before").rangeBetween(0, min_words - 1)
     behind = doc.orderBy("after").rangeBetween(-(min_words - 1), 0)
     runs = summed.select(
-        "doc_id", *_DOC, "line", "before", "after",
+        "doc_id", *DOC_KEY, "line", "before", "after",
         F.count("*").over(ahead).alias("ahead"), F.max("line").over(ahead).alias("end"), F.max("after").over(ahead).alias("end_words"),
         F.count("*").over(behind).alias("behind"), F.min("line").over(behind).alias("begin"), F.min("before").over(behind).alias("begin_words"),
     )
@@ -65,49 +57,49 @@ def _candidate_runs(lines: DataFrame, min_words: int) -> DataFrame:
         run(F.col("line"), F.col("ahead"), F.col("end") - F.col("line") + 1 == F.col("ahead"), F.col("end_words") - F.col("before")),
         run(F.col("begin"), F.col("behind"), F.col("line") - F.col("begin") + 1 == F.col("behind"), F.col("after") - F.col("begin_words")),
     )))
-    return runs.select("doc_id", *_DOC, F.explode(found).alias("run")).select("doc_id", *_DOC, "run.*").distinct()
+    return runs.select("doc_id", *DOC_KEY, F.explode(found).alias("run")).select("doc_id", *DOC_KEY, "run.*").distinct()
 
 
 def _later_copies(docs: DataFrame, min_words: int) -> DataFrame:
     """Runs (``line``, ``length``) of each document that occur earlier in the corpus."""
-    lines = _with_doc_key(docs.select("doc_id", "text")).select("doc_id", *_DOC, F.posexplode(_lines(F.col("text"))).alias("line", "content"))
+    lines = with_doc_key(docs.select("doc_id", "text")).select("doc_id", *DOC_KEY, F.posexplode(_lines(F.col("text"))).alias("line", "content"))
     lines = lines.select(
-        "doc_id", *_DOC, "line", F.regexp_count("content", F.lit(_WORD)).alias("words"),
+        "doc_id", *DOC_KEY, "line", F.regexp_count("content", F.lit(_WORD)).alias("words"),
         F.btrim("content", F.lit(" \t\n\x0b\f\r")).alias("content"),
-    ).where("words > 0").select("doc_id", *_DOC, "line", "words", F.xxhash64("content").alias("id_a"), F.xxhash64(F.lit(1), "content").alias("id_b"))
+    ).where("words > 0").select("doc_id", *DOC_KEY, "line", "words", F.xxhash64("content").alias("id_a"), F.xxhash64(F.lit(1), "content").alias("id_b"))
     suffixes = materialize(
-        _rank(materialize(lines, "lines"), ["id_a", "id_b"], "line-ids").repartition(*_DOC).dropDuplicates([*_DOC, "line"]), "suffixes"
+        _rank(materialize(lines, "lines"), ["id_a", "id_b"], "line-ids").repartition(*DOC_KEY).dropDuplicates([*DOC_KEY, "line"]), "suffixes"
     )
     runs = materialize(_candidate_runs(suffixes, min_words), "runs")
     longest = runs.agg(F.max("length")).first()[0] or 0
-    suffixes = suffixes.select(*_DOC, "line", "rank")
+    suffixes = suffixes.select(*DOC_KEY, "line", "rank")
     intervals, size = [], 1
     while size <= longest:
         start = suffixes.withColumnRenamed("rank", "first_rank")
-        end = suffixes.select(*_DOC, F.col("line").alias("last"), F.col("rank").alias("last_rank"))
+        end = suffixes.select(*DOC_KEY, F.col("line").alias("last"), F.col("rank").alias("last_rank"))
         level = runs.where((F.col("length") >= size) & (F.col("length") < 2 * size)).withColumn("last", F.col("line") + F.col("length") - size)
-        intervals.append(level.join(start, [*_DOC, "line"]).join(end, [*_DOC, "last"]).drop("last"))
+        intervals.append(level.join(start, [*DOC_KEY, "line"]).join(end, [*DOC_KEY, "last"]).drop("last"))
         if 2 * size <= longest:
-            next_half = suffixes.select(*_DOC, (F.col("line") - size).alias("line"), F.col("rank").alias("next_rank"))
-            pairs = suffixes.withColumnRenamed("rank", "this_rank").join(next_half, [*_DOC, "line"])
+            next_half = suffixes.select(*DOC_KEY, (F.col("line") - size).alias("line"), F.col("rank").alias("next_rank"))
+            pairs = suffixes.withColumnRenamed("rank", "this_rank").join(next_half, [*DOC_KEY, "line"])
             suffixes = materialize(_rank(pairs, ["this_rank", "next_rank"], "ranks"), "suffixes")
         size *= 2
     if not intervals:
-        return runs.select(*_DOC, "line", "length")
+        return runs.select(*DOC_KEY, "line", "length")
     name = ["length", "first_rank", "last_rank"]
     places = materialize(reduce(DataFrame.unionByName, intervals), "places")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *_DOC, "line")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *DOC_KEY, "line")
     first = places.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return places.join(first, name).where(place != F.col("first")).select(*_DOC, "line", "length")
+    return places.join(first, name).where(place != F.col("first")).select(*DOC_KEY, "line", "length")
 
 
 def _merged_spans(runs: DataFrame) -> DataFrame:
     """Per document its deleted lines as sorted, disjoint spans (from, to)."""
-    order = Window.partitionBy(*_DOC).orderBy("line", "length")
+    order = Window.partitionBy(*DOC_KEY).orderBy("line", "length")
     reach = F.max(F.col("line") + F.col("length")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     islands = runs.withColumn("opens", F.coalesce((F.col("line") > reach).cast("int"), F.lit(1))).withColumn("island", F.sum("opens").over(order))
-    spans = islands.groupBy(*_DOC, "island").agg(F.min("line").alias("from"), F.max(F.col("line") + F.col("length")).alias("to"))
-    return spans.groupBy(*_DOC).agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("removed_lines"))
+    spans = islands.groupBy(*DOC_KEY, "island").agg(F.min("line").alias("from"), F.max(F.col("line") + F.col("length")).alias("to"))
+    return spans.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("removed_lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -121,8 +113,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     keep the same lines. Rows without an id come last.
     """
     columns = [f"c{i}" for i in range(len(docs.columns))]
-    keyed = _with_doc_key(docs.select("doc_id", "text", F.struct(*[F.col(c).alias(a) for c, a in zip(docs.columns, columns)]).alias("row")))
-    joined = keyed.join(_merged_spans(_later_copies(docs, min_words)), _DOC, "left")
+    keyed = with_doc_key(docs.select("doc_id", "text", F.struct(*[F.col(c).alias(a) for c, a in zip(docs.columns, columns)]).alias("row")))
+    joined = keyed.join(_merged_spans(_later_copies(docs, min_words)), DOC_KEY, "left")
     spans = F.coalesce(F.col("removed_lines"), F.array().cast("array<struct<from:int,to:int>>"))
 
     def rest(lines: Column) -> Column:
