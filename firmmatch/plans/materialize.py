@@ -7,17 +7,28 @@ storage, so losing an executor never forces recomputation from the sources.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which the driver and all executors share.
+
+    Where none is set, a session inside a single process gets a temporary one; a cluster must set
+    ``spark.checkpoint.dir``.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame, label: str = "work") -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and return it read back."""
-    spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to a shared folder")
-    path = f"{folder.rstrip('/')}/firmmatch-{label}-{uuid.uuid4().hex}"
+    """Write ``df`` to a new folder under the shared checkpoint folder and return it read back."""
+    path = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
