@@ -12,17 +12,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from firmmatch.llm.text import SPACED_WORDS, mix, slices, word_hashes
 
-MAX_TRAINING_DOCS = 4000
+MAX_TRAINING_DOCS = 2000
+TRAINING_SLICE_BYTES = 1 << 18
 MAX_TRAINING_CHARS = 1_000_000
 BUCKET_BITS = 18
 DIMENSIONS = 8
-EPOCHS = 5
+EPOCHS = 8
 RATE = 20.0
 KEEP_SCORE = 0.3
 HOLD_OUT_FOLDS = 5
@@ -56,7 +56,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> np.ndarray:
     The last number is the layer's own bias.
     """
     rows: list[tuple[np.ndarray, np.ndarray]] = []
-    for _, offsets, data in slices(texts):
+    for _, offsets, data in slices(texts, TRAINING_SLICE_BYTES):
         words, first, grams = features(data, offsets)
         for i, (a, b) in enumerate(zip(*_gram_ranges(offsets))):
             found, counts = np.unique(np.concatenate([words[first[i] : first[i + 1]], grams[a:b], [_START]]), return_counts=True)
@@ -105,13 +105,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    rows: pd.DataFrame = (
+    rows = (
         docs.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
-        .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "quality").toPandas()
+        .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "quality").toArrow()
     )
-    if rows.empty:
+    if not len(rows):
         return np.zeros((1 << BUCKET_BITS) + 1)
-    return train(pa.array(rows["text"], pa.string()), rows["quality"].to_numpy())
+    return train(rows["text"].combine_chunks(), rows["quality"].to_numpy())
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> DataFrame:

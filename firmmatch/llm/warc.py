@@ -21,7 +21,6 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -152,12 +151,12 @@ def _join_fragments(fragments: Iterator[tuple]) -> Iterator[tuple[tuple, bytes,
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def fragments():
-        row = 0
+        row, split = 0, None
         for batch in batches:
             for path, start, data in zip(*(batch.column(c) for c in ("path", "start", "data"))):
-                row += 1
-                if data := data.as_py():
-                    yield (path.as_py(), start.as_py(), row), data
+                row, last, split = row + 1, split, (path.as_py(), start.as_py())
+                if split == last or split[1]:  # a file's first row ends where its first magic starts
+                    yield (*split, row), data.as_py()
 
     rows, size = [], 0
     for (path, start, row), data, content in _join_fragments(fragments()):
@@ -177,15 +176,16 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["path", "start", "row", "rest", *_COLUMNS])
 
 
-def _stitch(rests: pd.DataFrame) -> pd.DataFrame:
+def _stitch(rests: pa.Table) -> pa.Table:
     """Records of one file that a chance magic number cut across byte ranges."""
     out, data = [], b""
-    for rest in rests.sort_values(["start", "row"])["rest"]:
+    for rest in rests.sort_by([("start", "ascending"), ("row", "ascending")])["rest"].to_pylist():
         data = rest if _starts_record(rest[3:]) else data + rest
         if data and _starts_record(data[3:]) and (content := _decode(data)) is not None:
             out.append(_parse(content))
             data = b""
-    return pd.DataFrame([r for r in out if r], columns=_COLUMNS)
+    columns = zip(*records) if (records := [r for r in out if r]) else [()] * len(_COLUMNS)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, _TYPES)], _COLUMNS)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,5 +199,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("data"))
         .mapInArrow(_read, f"path string, start long, row long, rest binary, {_RECORD_FIELDS}")
     )
-    cut = parts.where("rest is not null").select("path", "start", "row", "rest").groupBy("path").applyInPandas(_stitch, _RECORD_FIELDS)
+    cut = parts.where("rest is not null").select("path", "start", "row", "rest").groupBy("path").applyInArrow(_stitch, _RECORD_FIELDS)
     return parts.where("rest is null").select(*_COLUMNS).unionByName(cut)
