@@ -42,21 +42,18 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge; component = smallest node id.
 
-    ``edges`` has string columns ``u`` and ``v``; ids compare as binary strings.
+    ``edges`` has columns ``u`` and ``v`` of one type; string ids compare as binary.
     """
     current = materialize(_canonical(edges), "cc")
-    for _ in range(max_rounds):
+    same = False
+    while not same:
         nxt = materialize(_canonical(_small_star(_canonical(_large_star(current)))), "cc")
         # both edge sets are distinct, so equal sizes and no new edge mean no change
         same = nxt.count() == current.count() and nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0
         current = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # converged: every component is a star around its smallest node
     stars = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centers = current.select(F.col("v").alias("node"), F.col("v").alias("component"))

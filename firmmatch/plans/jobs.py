@@ -626,7 +626,7 @@ def land_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = distinct_records(t.incoming().join(t.list_files().select("source_file"), "source_file", "left_semi"))
     store = Store.fresh(spark, "landing")
     store.land(rows.select(*INCOMING_LIST.fieldNames()))
-    landed = spark.read.schema(INCOMING_LIST).parquet(f"{store.root}/landing")
+    landed = store.landing(INCOMING_LIST)
     return landed.select(N.record_key("source_file", "row_num").alias("record_key"), *INCOMING_LIST.fieldNames())
 
 

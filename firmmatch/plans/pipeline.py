@@ -8,16 +8,15 @@ over from master alone. All three write through a :class:`~firmmatch.plans.store
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
-from firmmatch.operators import blocking, quality, reports, resolve, staging
+from firmmatch.operators import blocking, quality, reports, resolve
 from firmmatch.plans import matching
-from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
-from firmmatch.schemas import BUILD_AUDIT, DIMENSION_COLUMNS, INCOMING_LIST, RUN_HISTORY
+from firmmatch.schemas import BUILD_AUDIT, DIMENSION_COLUMNS, INCOMING_LIST, LOAD_LEDGER, RUN_HISTORY
 from firmmatch.sources.tables import distinct_records, loaded_records
 
 PUBLISHED_MODELS = ("dim_company_duplicates", "dim_record_status", "dim_purchased_company", "dim_company", "dm_naive_import")
@@ -25,9 +24,9 @@ PUBLISHED_MODELS = ("dim_company_duplicates", "dim_record_status", "dim_purchase
 # Which tables each checked table feeds; a failed check withholds all of them.
 DOWNSTREAM = {
     "company_alias": ("stg_company", "stg_purchased_company"),
-    "stg_company": ("trn_scored_pairs", "dim_purchased_company", "dim_company", "dm_naive_import"),
-    "stg_purchased_company": ("trn_scored_pairs", "dim_record_status", "dm_naive_import"),
-    "trn_scored_pairs": ("dim_company_duplicates", "dim_record_status"),
+    "stg_company": ("duplicate_pairs", "dim_purchased_company", "dim_company", "dm_naive_import"),
+    "stg_purchased_company": ("duplicate_pairs", "dim_record_status", "dm_naive_import"),
+    "duplicate_pairs": ("dim_company_duplicates", "dim_record_status"),
     "dim_record_status": ("dim_purchased_company",),
     "dim_purchased_company": ("dim_company",),
     "dim_company": (),
@@ -82,7 +81,7 @@ def data_checks(aliases: DataFrame, staged: matching.Staged, tables: dict[str, D
         Check("stg_purchased_company.record_key.unique", "stg_purchased_company", _unique(staged.records, "record_key")),
         Check("stg_purchased_company.record_key.not_null", "stg_purchased_company", _not_null(staged.records, "record_key")),
         Check("match_keys_present", "stg_purchased_company", quality.check_match_keys(staged.master, staged.records)),
-        Check("unique_candidate_pairs", "trn_scored_pairs", quality.check_unique_pairs(tables["trn_scored_pairs"])),
+        Check("unique_candidate_pairs", "duplicate_pairs", quality.check_unique_pairs(tables["duplicate_pairs"])),
         Check("dim_record_status.record_key.unique", "dim_record_status", _unique(status, "record_key")),
         Check("dim_record_status.record_key.not_null", "dim_record_status", _not_null(status, "record_key")),
         Check("dim_record_status.status.not_null", "dim_record_status", _not_null(status, "status")),
@@ -152,7 +151,7 @@ def build_tables(
     ts = run.stamp()
     updates = resolve.company_dimension(master, inserts).withColumn("run_timestamp", ts)
     return {
-        "trn_scored_pairs": duplicates,
+        "duplicate_pairs": duplicates,
         "dim_company_duplicates": resolve.duplicate_report(duplicates).withColumn("run_timestamp", ts),
         "dim_record_status": status.select(*resolve.RECORD_STATUS_COLUMNS, "row_num").withColumn("run_timestamp", ts),
         "dim_purchased_company": inserts.withColumn("run_timestamp", ts),
@@ -168,30 +167,60 @@ def publish_build(
     staged: matching.Staged,
     tables: dict[str, DataFrame],
     run: Run,
+    action: str,
+    source_file: str | None = None,
+    with_tables: list[str] = (),
+    with_parts: list[str] = (),
 ) -> tuple[dict[str, DataFrame], DataFrame, list[str], DataFrame]:
-    """Write every table, run the checks on the written copies, store offending rows, commit
-    the tables no failed check withholds, and append their audit rows."""
+    """Write every table, run the checks on the written copies, store offending rows, and commit.
+
+    One commit makes all of it visible: the tables no failed check withholds, their audit rows, the
+    run's history row, and the tables and file parts the caller has written in the same run.
+    """
     written = {name: store.write(name, df, run) for name, df in tables.items()}
     checks = data_checks(aliases, staged, written)
     results = store.write("check_results", check_results(checks), run)
-    failed = [r["check_name"] for r in results.where(~F.col("passed")).select("check_name").collect()]
+    outcomes = {r["check_name"]: r["passed"] for r in results.collect()}
+    failed = [name for name, passed in outcomes.items() if not passed]
     for c in checks:
         if c.name in failed:
             store.write(f"check_failures/{c.name}", c.offenders, run)
     blocked = withheld(failed, checks)
     published = [n for n in PUBLISHED_MODELS if n not in blocked]
-    store.commit(["check_results"] + [n for n in written if n not in blocked], run)
-    audit_rows = reports.table_row_counts({n: written[n] for n in published}).select(
-        F.col("table_name").alias("model_name"),
-        "row_count",
-        F.lit(run.invocation_id).alias("invocation_id"),
-        F.current_timestamp().alias("loaded_at"),
-    )
-    audit_rows = spark.createDataFrame(audit_rows.collect(), BUILD_AUDIT) if published else spark.createDataFrame([], BUILD_AUDIT)
-    store.append("audit", audit_rows)
+    counts = {r["table_name"]: r["row_count"] for r in reports.table_row_counts({n: written[n] for n in PUBLISHED_MODELS}).collect()}
+    now = datetime.now(timezone.utc)
+    audit_rows = spark.createDataFrame([(n, counts[n], run.invocation_id, now) for n in published], BUILD_AUDIT)
+    store.write("audit", audit_rows, run)
+    inserts = written["dim_purchased_company"]
+    added = inserts.count() if source_file is None else inserts.where(F.col("source_file") == source_file).count()
+    history = (run.number, run.started_at, action, source_file, len(outcomes) - len(failed), len(failed), added, counts["dim_company"])
+    store.write("run_history", spark.createDataFrame([history], RUN_HISTORY), run)
+    visible = [n for n in written if n not in blocked]
+    store.commit(["check_results", "audit", "run_history", *visible, *with_tables], run, with_parts, source_file or "")
     return written, results, published, audit_rows
 
 
+def issue_ids(
+    status: DataFrame, master: DataFrame, dimension: DataFrame | None, config: MatchConfig, order_major: str
+) -> DataFrame:
+    """The insert set of all new records.
+
+    Records that ``dimension`` holds keep their company id, unless master has issued it since; the
+    others get ids above every id in master and dimension.
+    """
+    start = resolve.master_max_id(master)
+    if dimension is None:
+        return resolve.insert_set(resolve.assign_ids(status, start, config, order_major))
+    start = max(start, resolve.master_max_id(dimension))
+    issued = (
+        dimension.where("source_record_key is not null").groupBy(F.col("source_record_key").alias("record_key"))
+        .agg(F.max("company_id").alias("company_id")).join(master.select("company_id"), "company_id", "left_anti")
+    )
+    known = status.where(F.col("status") == "new").join(issued, "record_key")
+    fresh = resolve.assign_ids(status.join(issued, "record_key", "left_anti"), start, config, order_major)
+    return resolve.insert_set(known).unionByName(resolve.insert_set(fresh))
+
+
 def import_lists(
     spark: SparkSession,
     master: DataFrame,
@@ -201,34 +230,23 @@ def import_lists(
     store: Store,
     config: MatchConfig = DEFAULT_CONFIG,
     existing_dimension: DataFrame | None = None,
-    order_major: str = "source_file",
-    run: Run | None = None,
+    full_refresh: bool = False,
 ) -> ImportResult:
     """Whole batch import of the ledger's files: verdicts for every record, all tables published.
 
-    ``order_major`` decides which record is earlier: ``source_file`` (name order) for a one-shot
-    import, ``load_seq`` for the order files were loaded in.
+    Records are ordered by file name, then row. The companies are upserted into the store's own
+    dimension, whose ids stay, or into ``existing_dimension``; ``full_refresh`` starts from neither.
     """
-    run = run or Run.start()
+    run = Run.start()
     records = distinct_records(incoming.join(ledger.select("source_file", "load_seq"), "source_file", "inner"))
-    staged = matching.stage(master, records, aliases, config, order_major)
+    staged = matching.stage(master, records, aliases, config)
     duplicates = store.write("work/duplicate_pairs", matching.scored_pairs(staged, duplicates_only=True), run)
     status = store.write("work/record_status", matching.verdicts(staged, duplicates), run)
-    start = resolve.master_max_id(staged.master)
-    inserts = resolve.insert_set(resolve.assign_ids(status, start, config, order_major))
-    tables = build_tables(staged, duplicates, status, inserts, master, existing_dimension, run)
-    written, results, published, audit_rows = publish_build(spark, store, aliases, staged, tables, run)
-    verdicts = status.select(*VERDICT_COLUMNS, "load_seq")
-    _log_run(spark, store, run, "load_next" if order_major == "load_seq" else "import", None, results, written)
-    return ImportResult(verdicts, written, results, published, audit_rows, run)
-
-
-def _log_run(spark, store: Store, run: Run, action: str, source_file, results, written) -> None:
-    counts = results.agg(F.count_if("passed").alias("p"), F.count_if(~F.col("passed")).alias("f")).collect()[0]
-    added = written["dim_purchased_company"].count() if "dim_purchased_company" in written else 0
-    total = written["dim_company"].count() if "dim_company" in written else 0
-    row = (run.number, run.started_at, action, source_file, counts["p"], counts["f"], added, total)
-    store.append("run_history", spark.createDataFrame([row], RUN_HISTORY))
+    own = store.read("dim_company") if existing_dimension is None and not full_refresh else None
+    inserts = store.write("work/inserts", issue_ids(status, master, own, config, "source_file"), run)
+    tables = build_tables(staged, duplicates, status, inserts, master, own if own is not None else existing_dimension, run)
+    written, results, published, audit_rows = publish_build(spark, store, aliases, staged, tables, run, "import")
+    return ImportResult(status.select(*VERDICT_COLUMNS, "load_seq"), written, results, published, audit_rows, run)
 
 
 def next_pending(list_files: DataFrame, ledger: DataFrame) -> str | None:
@@ -237,24 +255,10 @@ def next_pending(list_files: DataFrame, ledger: DataFrame) -> str | None:
     return row[0][0] if row else None
 
 
-def _by_file(store: Store, name: str) -> str:
-    return f"{store.root}/incremental/{name}"
-
-
-def _write_by_file(store: Store, name: str, df: DataFrame) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(_by_file(store, name))
-    )
-
-
-def _read_by_file(store: Store, name: str, schema) -> DataFrame | None:
-    try:
-        return store.spark.read.schema(schema).parquet(_by_file(store, name))
-    except AnalysisException:
-        return None
+def _fingerprint(*tables: DataFrame) -> str:
+    """A value that changes when any row of ``tables`` does, whatever the row order."""
+    sums = [t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return " ".join(f"{n}:{total}" for n, total in sums)
 
 
 def load_next(
@@ -266,102 +270,69 @@ def load_next(
     store: Store,
     config: MatchConfig = DEFAULT_CONFIG,
 ) -> ImportResult | None:
-    """Land the next pending file, record it in the ledger after its rows are written, and import.
+    """Import the next pending file against master and every stored record.
 
     Records are matched in load order (load_seq, row_num). Returns None when nothing is pending
-    (and writes nothing). A restart after a stop lands the file again over its own partition,
-    so it is imported once.
-
-    The first load in a store runs the whole build and keeps its staged records and verdicts
-    by file. Later loads match only the new file against master and every stored record (a
-    verdict depends only on master and earlier records, so stored verdicts stay valid while
-    master and aliases are unchanged), issue ids above every id already in the dimension, and
-    upsert only the new companies.
+    (and writes nothing). The landed rows, staged records, duplicate pairs, published tables, audit
+    rows and ledger become visible in one commit, so after a stop at any point the next call imports
+    the file as if nothing had happened.
+
+    A verdict depends only on master, aliases and earlier records. While master and aliases are
+    unchanged, only the new file is staged and matched; once they differ from the last load, all
+    landed files are. Issued company ids stay, and new ones lie above every id in the dimension.
     """
     run = Run.start()
     ledger = store.ledger()
     nxt = next_pending(list_files, ledger)
     if nxt is None:
         return None
-    seq = ledger.agg(F.max("load_seq")).collect()[0][0]
-    seq = (seq or 0) + 1
-    rows = distinct_records(incoming.where(F.col("source_file") == nxt))
-    store.land(rows.select(*INCOMING_LIST.fieldNames()))
-    stored = None
-    if ledger.count() > 0:
-        stored = _read_by_file(store, "staged_records", _staged_schema(spark, master, aliases, config))
-        if stored is not None:
-            loaded = {r[0] for r in ledger.select("source_file").collect()}
-            kept = {r[0] for r in stored.select("source_file").distinct().collect()}
-            stored = stored if loaded <= kept | _header_only(store, loaded) else None
-    store.record_load(nxt, seq, run)
-    if stored is None:
-        landed = store.landed(INCOMING_LIST).drop("load_seq")
-        previous = store.read("dim_company")
-        result = import_lists(spark, master, landed, aliases, store.ledger(), store, config, previous, "load_seq", run)
-        staged = matching.stage(master, loaded_records(landed, store.ledger()), aliases, config, "load_seq")
-        _write_by_file(store, "staged_records", staged.records)
-        _write_by_file(store, "duplicate_pairs", result.tables["trn_scored_pairs"])
-        return result
-    return _load_incremental(spark, master, aliases, store, config, nxt, seq, stored, run)
-
-
-def _header_only(store: Store, files: set[str]) -> set[str]:
-    landed = store.spark.read.schema(INCOMING_LIST).parquet(f"{store.root}/landing") if files else None
-    present = {r[0] for r in landed.select("source_file").distinct().collect()} if landed is not None else set()
-    return files - present
-
-
-def _staged_schema(spark, master, aliases, config):
-    empty = spark.createDataFrame([], INCOMING_LIST).withColumn("load_seq", F.lit(0).cast("long"))
-    return matching.stage(master.limit(0), empty, aliases, config, "load_seq", write_copies=False).records.schema
-
-
-def _load_incremental(spark, master, aliases, store: Store, config, nxt: str, seq: int, stored: DataFrame, run: Run) -> ImportResult:
-    landed = store.landed(INCOMING_LIST).where(F.col("source_file") == nxt)
-    stg_master = materialize(staging.stage_master(master, aliases, config), "stg-company")
-    new = blocking.with_order(staging.stage_records(distinct_records(landed.drop("load_seq")).withColumn("load_seq", F.lit(seq).cast("long")), aliases, config), "load_seq")
-    _write_by_file(store, "staged_records", new)
-    records = store.spark.read.schema(stored.schema).parquet(_by_file(store, "staged_records"))
-    staged = matching.Staged(stg_master, records, blocking.match_targets(stg_master, records), config)
-    probe = staged.probe().where(F.col("source_file") == nxt)
-    dups_new = matching.scored_pairs(staged, duplicates_only=True, probe=probe)
-    _write_by_file(store, "duplicate_pairs", dups_new)
-    duplicates = store.spark.read.parquet(_by_file(store, "duplicate_pairs"))
-    status = materialize(matching.verdicts(staged, duplicates), "status")
+    seq = (ledger.agg(F.max("load_seq")).collect()[0][0] or 0) + 1
+    entry = spark.createDataFrame([(nxt, seq, run.started_at)], LOAD_LEDGER)
+    ledger = store.write("load_ledger", ledger.unionByName(entry).coalesce(1), run)
+    rows = store.write("landing", distinct_records(incoming.where(F.col("source_file") == nxt)).select(*INCOMING_LIST.fieldNames()), run)
+
+    inputs = _fingerprint(master, aliases)
+    known = store.read("load_inputs")
+    grown = known is not None and known.first()["fingerprint"] == inputs
+    if not grown:
+        store.write("load_inputs", spark.createDataFrame([(inputs,)], "fingerprint string"), run)
+        rows = store.landing(INCOMING_LIST).where(F.col("source_file") != nxt).unionByName(rows)
+    new = matching.stage(master, loaded_records(rows, ledger), aliases, config, "load_seq")
+    new_records = store.write("staged_records", new.records, run)
+    stored = store.read_parts("staged_records", since="load_inputs") if grown else None
+    records = new_records if stored is None else stored.unionByName(new_records)
+    staged = matching.Staged(new.master, records, blocking.match_targets(new.master, records), config)
+    found = store.write("loaded_pairs", matching.scored_pairs(staged, duplicates_only=True, probe=new.probe()), run)
+    earlier = store.read_parts("loaded_pairs", since="load_inputs") if grown else None
+    duplicates = found if earlier is None else earlier.unionByName(found)
+
+    status = store.write("work/record_status", matching.verdicts(staged, duplicates), run)
     previous = store.read("dim_company")
-    top = max(resolve.master_max_id(master), resolve.master_max_id(previous) if previous is not None else 0)
-    new_ids = resolve.insert_set(resolve.assign_ids(status.where(F.col("source_file") == nxt), top, config, "load_seq"))
-    prior = store.read("dim_purchased_company")
-    inserts = new_ids if prior is None else prior.drop("run_timestamp").unionByName(new_ids)
-    ts = run.stamp()
-    updates = resolve.company_dimension(master, new_ids).withColumn("run_timestamp", ts)
-    tables = {
-        "trn_scored_pairs": duplicates,
-        "dim_company_duplicates": resolve.duplicate_report(duplicates).withColumn("run_timestamp", ts),
-        "dim_record_status": status.select(*resolve.RECORD_STATUS_COLUMNS, "row_num").withColumn("run_timestamp", ts),
-        "dim_purchased_company": inserts.withColumn("run_timestamp", ts),
-        "dim_company": upsert_dimension(previous, updates),
-        "dm_naive_import": resolve.naive_import(stg_master, records).withColumn("run_timestamp", ts),
-    }
-    written, results, published, audit_rows = publish_build(spark, store, aliases, staged, tables, run)
-    _log_run(spark, store, run, "load_next", nxt, results, written)
+    inserts = store.write("work/inserts", issue_ids(status, master, previous, config, "load_seq"), run)
+    tables = build_tables(staged, duplicates, status, inserts, master, previous, run)
+    written, results, published, audit_rows = publish_build(
+        spark, store, aliases, staged, tables, run, "load_next", nxt,
+        ["load_ledger"] if grown else ["load_ledger", "load_inputs"], ["landing", "staged_records", "loaded_pairs"],
+    )
     return ImportResult(status.select(*VERDICT_COLUMNS, "load_seq"), written, results, published, audit_rows, run)
 
 
 def reset_import(spark: SparkSession, master: DataFrame, store: Store) -> DataFrame:
-    """Empty the ledger and landing, and replace the dimension with master alone (full refresh).
+    """Empty the ledger, the landing table, what loads keep and all results, and replace the
+    dimension with master alone (full refresh), in one commit.
 
     The audit log is kept; one run_history row with action 'reset' is appended.
     """
     run = Run.start()
-    store.publish("load_ledger", store.ledger().limit(0), run)
-    dimension = store.publish(
-        "dim_company", resolve.master_dimension(master).withColumn("run_timestamp", run.stamp()), run
-    )
-    total = dimension.count()
-    row = (run.number, run.started_at, "reset", None, 0, 0, 0, total)
-    store.append("run_history", spark.createDataFrame([row], RUN_HISTORY))
+    emptied = [n for n in ("load_ledger", *PUBLISHED_MODELS) if n != "dim_company" and store.read(n) is not None]
+    for name in emptied:
+        store.write(name, store.read(name).limit(0), run)
+    dimension = store.write("dim_company", resolve.master_dimension(master).withColumn("run_timestamp", run.stamp()), run)
+    store.write("load_inputs", spark.createDataFrame([("",)], "fingerprint string"), run)
+    store.write("reset", spark.createDataFrame([(run.run_id,)], "run_id string"), run)
+    row = (run.number, run.started_at, "reset", None, 0, 0, 0, dimension.count())
+    store.write("run_history", spark.createDataFrame([row], RUN_HISTORY), run)
+    store.commit([*emptied, "dim_company", "load_inputs", "reset", "run_history"], run)
     return dimension.select(*DIMENSION_COLUMNS)
 
 
@@ -382,6 +353,7 @@ def export_results(spark: SparkSession, store: Store, folder: str) -> DataFrame:
         (
             df.write.mode("overwrite")
             .option("ignoreNullFields", False)
+            .option("timeZone", "UTC")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .json(path)
         )

@@ -74,20 +74,28 @@ class Store:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, names: list[str], run: Run) -> None:
-        """Make this run's versions of ``names`` the current ones, in one appended catalog file."""
-        if not names:
+    def commit(self, names: list[str], run: Run, parts: list[str] = (), part: str = "") -> None:
+        """Make this run's versions of ``names`` the current ones, in one appended catalog file.
+
+        Of each table in ``parts``, this run's version becomes the part called ``part``, beside the
+        table's other parts.
+        """
+        if not names and not parts:
             return
-        rows = [(n, f"{self.root}/tables/{n}/run={run.run_id}", run.run_id, datetime.now(timezone.utc)) for n in names]
+        now = datetime.now(timezone.utc)
+        entries = [(n, n) for n in names] + [(f"{n}/{part}", n) for n in parts]
+        rows = [(entry, f"{self.root}/tables/{n}/run={run.run_id}", run.run_id, now) for entry, n in entries]
         self.spark.createDataFrame(rows, CATALOG).coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
-    def current_path(self, name: str) -> str | None:
+    def _catalog(self) -> DataFrame:
         try:
-            catalog = self.spark.read.schema(CATALOG).parquet(f"{self.root}/catalog")
+            return self.spark.read.schema(CATALOG).parquet(f"{self.root}/catalog")
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], CATALOG)
+
+    def current_path(self, name: str) -> str | None:
         latest = (
-            catalog.where(F.col("table_name") == name)
+            self._catalog().where(F.col("table_name") == name)
             .agg(F.max(F.struct("committed_at", "run_id", "path")).alias("v"))
             .collect()[0]["v"]
         )
@@ -98,6 +106,17 @@ class Store:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
+    def read_parts(self, name: str, since: str) -> DataFrame | None:
+        """The current parts of a table committed with or after the current version of ``since``."""
+        catalog = self._catalog()
+        start = catalog.where(F.col("table_name") == since).agg(F.max("committed_at").alias("start"))
+        paths = (
+            catalog.where(F.startswith("table_name", F.lit(f"{name}/"))).crossJoin(F.broadcast(start))
+            .where(F.col("start").isNull() | (F.col("committed_at") >= F.col("start")))
+            .groupBy("table_name").agg(F.max(F.struct("committed_at", "run_id", "path"))["path"].alias("path")).collect()
+        )
+        return self.spark.read.parquet(*[r["path"] for r in paths]) if paths else None
+
     def publish(self, name: str, df: DataFrame, run: Run) -> DataFrame:
         """Write and commit in one step; returns the published rows."""
         out = self.write(name, df, run)
@@ -116,33 +135,28 @@ class Store:
         new = self.ledger().where(F.col("source_file") != source_file).unionByName(row)
         self.publish("load_ledger", new.coalesce(1), run)
 
-    def land(self, rows: DataFrame) -> None:
-        """Write list rows into the landing table, replacing the partitions of their files."""
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(f"{self.root}/landing")
-        )
+    def land(self, rows: DataFrame, part: str = "delivered") -> None:
+        """Write list rows into the landing table, replacing what was landed as ``part`` before."""
+        run = Run.start()
+        self.write("landing", rows, run)
+        self.commit([], run, ["landing"], part)
 
-    def landed(self, schema: StructType) -> DataFrame:
-        """Landing rows of the files in the current ledger, with their load_seq."""
-        try:
-            rows = self.spark.read.schema(schema).parquet(f"{self.root}/landing")
-        except AnalysisException:
-            rows = self.spark.createDataFrame([], schema)
-        return rows.join(self.ledger().select("source_file", "load_seq"), "source_file", "inner")
+    def landing(self, schema: StructType) -> DataFrame:
+        """All landed rows since the last reset."""
+        rows = self.read_parts("landing", since="reset")
+        return rows if rows is not None else self.spark.createDataFrame([], schema)
 
     # -- append-only logs --------------------------------------------------------------------
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(f"{self.root}/{name}")
+        run = Run.start()
+        self.write(name, df, run)
+        self.commit([name], run)
 
     def log(self, name: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        """Rows of every committed version of a log."""
+        paths = [r["path"] for r in self._catalog().where(F.col("table_name") == name).select("path").distinct().collect()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def audit(self) -> DataFrame:
         return self.log("audit", BUILD_AUDIT)

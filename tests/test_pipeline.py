@@ -1,9 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from firmmatch.operators import quality
 from firmmatch.plans import pipeline
 from firmmatch.plans.store import Run, Store
-from firmmatch.schemas import LIST_FILES, LOAD_LEDGER
+from firmmatch.schemas import INCOMING_LIST, LIST_FILES, LOAD_LEDGER
 
 from scenario import EXPECTED_STATUS, frames
 
@@ -66,11 +67,13 @@ def test_file_by_file_equals_one_shot_in_name_order(spark):
     assert got == EXPECTED_STATUS
     history = store.run_history().collect()
     assert len(history) == 4
+    new_in = lambda f: sum(1 for k, (s, _) in EXPECTED_STATUS.items() if s == "new" and k.startswith(f))
+    assert {r["source_file"]: r["companies_added"] for r in history} == {f: new_in(f) for f in ("list_a", "list_b", "list_c", "list_d")}
     dim = store.read("dim_company")
     new = sum(1 for s, _ in EXPECTED_STATUS.values() if s == "new")
     assert dim.count() == 5 + new
     # later files were matched on their own against the stored records
-    assert spark.read.parquet(f"{store.root}/incremental/staged_records").select("source_file").distinct().count() == 3
+    assert store.read_parts("staged_records", since="load_inputs").select("source_file").distinct().count() == 3
     # ids issued file by file equal the one-shot ids when files load in name order
     ids = {r["source_record_key"]: r["company_id"] for r in store.read("dim_purchased_company").collect()}
     one_shot = pipeline.import_lists(spark, master, incoming, aliases, _ledger(spark, ["list_a", "list_b", "list_c"]), Store.fresh(spark, "test"))
@@ -90,6 +93,91 @@ def test_reset_keeps_audit_and_rebuilds_from_master(spark):
     assert [r["action"] for r in store.run_history().orderBy("run_id").collect()][-1] == "reset"
 
 
+def _files(spark, *names):
+    return spark.createDataFrame([(f, f + ".csv", "h", 1, Run.start().started_at) for f in names], LIST_FILES)
+
+
+def _state(store):
+    """Every published table of a store, without times."""
+    names = [*pipeline.PUBLISHED_MODELS, "load_ledger"]
+    return {n: sorted(map(str, store.read(n).drop("run_timestamp", "loaded_at").collect())) for n in names}
+
+
+def test_a_stopped_load_leaves_no_trace(spark, monkeypatch):
+    master, incoming, aliases = frames(spark)
+    files = _files(spark, "list_b")
+    store, whole = Store.fresh(spark, "stopped"), Store.fresh(spark, "whole")
+    pipeline.load_next(spark, master, incoming, files, aliases, whole)
+    write = Store.write
+
+    for stop_at in ("landing", "loaded_pairs", "run_history"):
+
+        def stop_after_write(self, name, df, run, stop_at=stop_at):
+            out = write(self, name, df, run)
+            if name == stop_at:
+                raise InterruptedError
+            return out
+
+        with monkeypatch.context() as m, pytest.raises(InterruptedError):
+            m.setattr(Store, "write", stop_after_write)
+            pipeline.load_next(spark, master, incoming, files, aliases, store)
+    pipeline.load_next(spark, master, incoming, files, aliases, store)
+    assert _state(store) == _state(whole)
+    assert store.run_history().count() == 1
+
+
+def test_after_a_reset_loads_start_afresh(spark):
+    master, incoming, aliases = frames(spark)
+    store, fresh = Store.fresh(spark, "reset"), Store.fresh(spark, "fresh")
+    pipeline.load_next(spark, master, incoming, _files(spark, "list_a"), aliases, store)
+    audit = store.audit().count()
+    pipeline.reset_import(spark, master, store)
+    assert store.landing(INCOMING_LIST).count() == 0 and store.read("dim_record_status").count() == 0
+    for s in (store, fresh):
+        pipeline.load_next(spark, master, incoming, _files(spark, "list_b"), aliases, s)
+    assert _state(store) == _state(fresh)
+    assert store.audit().count() == audit + fresh.audit().count()
+
+
+def test_master_growing_between_loads_renews_verdicts_and_keeps_ids(spark):
+    master, incoming, aliases = frames(spark)
+    store = Store.fresh(spark, "grown")
+    files = _files(spark, "list_a", "list_b")
+    pipeline.load_next(spark, master, incoming, files, aliases, store)
+    issued = {r["source_record_key"]: r["company_id"] for r in store.read("dim_purchased_company").collect()}
+    more = spark.createDataFrame([(12, "Hooli", "9 Elm Road", "Springfield", "IL", "62701", None, None, None)], master.schema)
+    result = pipeline.load_next(spark, master.unionByName(more), incoming, files, aliases, store)
+    verdicts = {r["record_key"]: (r["status"], r["matched_id"]) for r in result.verdicts.collect()}
+    assert verdicts["list_a-007"] == verdicts["list_b-002"] == ("duplicate_of_crm", "12")
+    dimension = {r["source_record_key"]: r["company_id"] for r in store.read("dim_company").where("source_record_key is not null").collect()}
+    kept = {k: i for k, i in issued.items() if i != 12}
+    assert kept.items() <= dimension.items()
+    assert dimension["list_b-003"] > max(issued.values())
+
+
+def test_importing_fewer_files_deletes_no_company(spark):
+    master, incoming, aliases = frames(spark)
+    store = Store.fresh(spark, "fewer")
+    pipeline.import_lists(spark, master, incoming, aliases, _ledger(spark, ["list_a", "list_b"]), store)
+    before = {(r["company_id"], r["company_name"]) for r in store.read("dim_company").collect()}
+    pipeline.import_lists(spark, master, incoming, aliases, _ledger(spark, ["list_b", "list_c"]), store)
+    assert before < {(r["company_id"], r["company_name"]) for r in store.read("dim_company").collect()}
+
+
+def test_exported_times_are_utc(spark, tmp_path):
+    master, incoming, aliases = frames(spark)
+    store = Store.fresh(spark, "export")
+    pipeline.reset_import(spark, master, store)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        pipeline.export_results(spark, store, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    stamps = [r["run_timestamp"] for r in spark.read.json(str(tmp_path / "dim_company"), schema="run_timestamp string").collect()]
+    assert len(stamps) == 5 and all(t.endswith(("Z", "+00:00")) for t in stamps)
+
+
 def test_checks_fail_on_broken_input(spark):
     df = spark.createDataFrame([("a", "new"), ("a", "NEW"), (None, None)], "record_key string, status string")
     assert quality.check_unique(df, "record_key").count() == 1
