@@ -7,11 +7,11 @@ MASTER = [
     (2, "Acme Tools Inc", "10 Oak Street", "Springfield", "IL", "62701", "217-555-0100", "www.acmetools.example", "Ann"),
     (10, "Acme Tools", "10 Oak St", "Springfield", "IL", "62701", None, None, "Bob"),
     (3, "Globex Corporation", "500 Industrial Parkway", "Shelbyville", "IL", "62565", "(217) 555-0199", None, None),
-    (4, "Seven Eleven", "77 Main Street", "Capital City", "IL", "62702", None, "7eleven.example", None),
+    (4, "Nine Twelve", "77 Main Street", "Capital City", "IL", "62702", None, "9twelve.example", None),
     (5, "Initech LLC", "PO Box 12", "Springfield", "IL", "62701", None, None, None),
 ]
 
-ALIASES = [("7-11", "Seven Eleven"), ("7 11", "seven eleven"), ("Blank Brand", "   ")]
+ALIASES = [("9-12", "Nine Twelve"), ("9 12", "nine twelve"), ("Blank Brand", "   ")]
 
 LISTS = [
     # list_a
@@ -25,7 +25,7 @@ LISTS = [
     ("list_a", 8, "Hooli", "9 Elm Rd", None, None, "Springfield", "IL", "62701", None, None),
     ("list_a", 8, "Hooli", "9 Elm Rd", None, None, "Springfield", "IL", "62701", None, None),
     # list_b
-    ("list_b", 1, "7-11", "77 Main St", None, None, None, None, None, "http://7eleven.example/store?id=3", "1-800-555-0000"),
+    ("list_b", 1, "9-12", "77 Main St", None, None, None, None, None, "http://9twelve.example/store?id=3", "1-800-555-0000"),
     ("list_b", 2, "Hooli Inc", "9 Elm Road", None, None, "Springfield", "IL", "62701", None, None),
     ("list_b", 3, "Ωμέγα", "1 Nowhere Lane", None, None, "Nowhere", "ZZ", "99999", None, None),
     # list_c: row 1200 sorts after row 999 numerically
