@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Legal suffixes dropped from the end of a normalized company name (at most twice).
 LEGAL_SUFFIXES = ("incorporated", "inc", "llc", "corporation", "corp", "company", "co", "ltd", "lp", "llp")
@@ -57,11 +57,10 @@ class MatchConfig:
     # Tier 2: same street number, same phone or domain, close name.
     tier2_name: float = 0.80
     pairs_per_task: int = 2_000_000
-    # A small table (aliases, hot-block list) is broadcast only below this many rows.
-    broadcast_max_rows: int = 200_000
+    # Parts that the rows of a hot block are dealt over when its tile count is looked up.
+    hot_block_salts: int = 32
     # Records per bucket when numbering new companies densely.
     id_bucket_rows: int = 50_000
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 DEFAULT_CONFIG = MatchConfig()

@@ -17,11 +17,11 @@ tiles, and the shuffle spreads the tiles over tasks; no pair is dropped or sampl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
-from firmmatch.operators.staging import small_side
 from firmmatch.plans.materialize import materialize
 
 KEY_COLUMNS = ("name_match", "address_norm", "zip5", "city_norm", "state_norm", "street_num", "phone10", "web_domain")
@@ -93,6 +93,20 @@ def block_sizes(targets: DataFrame, passes, extra_keys: Sequence[str] = ()) -> D
     )
 
 
+def count_candidates(targets: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many candidate pairs all passes find together (one row, ``row_count``), without forming any.
+
+    A block of r records and m master rows holds r·m + r·(r - 1)/2 pairs. Pairs that several passes
+    find are counted once by inclusion and exclusion over the blocks of all combinations of passes.
+    """
+    sets = [c for n in range(1, len(config.passes) + 1) for c in combinations(config.passes, n)]
+    merged = [("+".join(name for name, _ in c), tuple(dict.fromkeys(k for _, keys in c for k in keys))) for c in sets]
+    added = F.col("pass").isin([name for (name, _), c in zip(merged, sets) if len(c) % 2])
+    pairs = F.expr("record_rows * master_rows + record_rows * (record_rows - 1) div 2")
+    total = F.sum(F.when(added, pairs).otherwise(-pairs))
+    return block_sizes(targets, merged).agg(F.coalesce(total, F.lit(0)).cast("long").alias("row_count"))
+
+
 def hot_blocks(sizes: DataFrame, pairs_per_task: int) -> DataFrame:
     """Keys whose join work exceeds one task's share, with the grid side ``tiles`` (> 1)."""
     work = F.col("record_rows") * (F.col("record_rows") + F.col("master_rows"))
@@ -102,15 +116,18 @@ def hot_blocks(sizes: DataFrame, pairs_per_task: int) -> DataFrame:
     )
 
 
-def _tiled(df: DataFrame, hot: DataFrame, keys: Sequence[str], id_cols: Sequence[str], own: str, copy: str):
-    """Attach grid tiles: ``own`` tile by hash of the id, and one copy per ``copy`` tile."""
+def _tiled(df: DataFrame, hot: DataFrame, keys: Sequence[str], id_cols: Sequence[str], own: str, copy: str, salts: int):
+    """Attach grid tiles: ``own`` tile by hash of the id, and one copy per ``copy`` tile.
+
+    The list of hot blocks is copied once per salt, so that where it is too large to broadcast, a hot
+    block's rows still spread over ``salts`` tasks.
+    """
     hk = [F.col("key")[i].alias(f"_hk{i}") for i in range(len(keys))]
-    h = hot.select(*hk, "tiles")
-    cond = None
+    h = hot.select(*hk, "tiles", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    cond = F.pmod(F.xxhash64(*[df[c] for c in id_cols], F.lit(1)), F.lit(salts)).cast("int") == h["_salt"]
     for i, k in enumerate(keys):
-        c = df[k] == h[f"_hk{i}"]
-        cond = c if cond is None else cond & c
-    joined = df.join(h, cond, "left").drop(*[f"_hk{i}" for i in range(len(keys))])
+        cond = cond & (df[k] == h[f"_hk{i}"])
+    joined = df.join(h, cond, "left").drop("_salt", *[f"_hk{i}" for i in range(len(keys))])
     tiles = F.coalesce(F.col("tiles"), F.lit(1))
     return joined.withColumns(
         {
@@ -127,6 +144,7 @@ def pair_pass(
     hot: DataFrame,
     earlier_passes: Sequence[Sequence[str]] = (),
     all_passes: Sequence[Sequence[str]] = (),
+    salts: int = DEFAULT_CONFIG.hot_block_salts,
 ) -> DataFrame:
     """Pairs of one blocking pass, with the earlier rule and without pairs of earlier passes.
 
@@ -137,8 +155,8 @@ def pair_pass(
     p = probe.where(_key_present([F.col(k) for k in keys]))
     t = targets.where(_key_present([F.col(k) for k in keys]))
     t = t.select(*[F.col(c).alias(f"t_{c}") for c in t.columns])
-    p = _tiled(p, hot, keys, ["record_key"], "_rt", "_tt")
-    t = _tiled(t, hot, [f"t_{k}" for k in keys], ["t_target_id", "t_target_kind"], "_tt", "_rt")
+    p = _tiled(p, hot, keys, ["record_key"], "_rt", "_tt", salts)
+    t = _tiled(t, hot, [f"t_{k}" for k in keys], ["t_target_id", "t_target_kind"], "_tt", "_rt", salts)
     cond = (p["_rt"] == t["_rt"]) & (p["_tt"] == t["_tt"])
     for k in keys:
         cond = cond & (p[k] == t[f"t_{k}"])
@@ -171,8 +189,7 @@ def candidate_pairs(
     """
     passes = _pass_keys(config.passes, extra_keys)
     if hot is None:
-        hot = hot_blocks(block_sizes(targets, config.passes, extra_keys), config.pairs_per_task)
-        hot = small_side(materialize(hot, "hot-blocks"), config.broadcast_max_rows)
+        hot = materialize(hot_blocks(block_sizes(targets, config.passes, extra_keys), config.pairs_per_task), "hot-blocks")
     out = None
     for i, (name, keys) in enumerate(passes):
         part = pair_pass(
@@ -182,6 +199,7 @@ def candidate_pairs(
             hot.where(F.col("pass") == name),
             earlier_passes=[k for _, k in passes[:i]],
             all_passes=[k for _, k in passes],
+            salts=config.hot_block_salts,
         ).withColumn("pass", F.lit(name))
         out = part if out is None else out.unionByName(part)
     return out

@@ -81,8 +81,7 @@ def pending_files(list_files: DataFrame, ledger: DataFrame) -> DataFrame:
 def late_file_report(ledger: DataFrame, list_files: DataFrame) -> DataFrame:
     """Loaded files overtaken by a file with a greater name and a smaller load_seq.
 
-    Counted with a window over the ledger (one row per loaded file): files loaded earlier
-    whose names sort after this one.
+    Every loaded file is compared with every other; the ledger has one row per file.
     """
     a = ledger.select("source_file", "load_seq")
     b = ledger.select(F.col("source_file").alias("g_file"), F.col("load_seq").alias("g_seq"))

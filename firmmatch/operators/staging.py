@@ -20,11 +20,6 @@ MATCH_KEYS = (
 )
 
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def alias_map(aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Normalized alias → normalized canonical name, one row per normalized alias.
 
@@ -51,9 +46,8 @@ def alias_map(aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataF
 
 
 def alias_targets(aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The applicable part of the alias map (alias_norm → target), broadcast if counted small."""
-    amap = alias_map(aliases, config).where(F.col("target").isNotNull()).select("alias_norm", "target")
-    return small_side(amap, config.broadcast_max_rows)
+    """The applicable part of the alias map (alias_norm → target)."""
+    return alias_map(aliases, config).where(F.col("target").isNotNull()).select("alias_norm", "target")
 
 
 def resolve_aliases(df: DataFrame, aliases: DataFrame, config: MatchConfig = DEFAULT_CONFIG, targets: DataFrame | None = None) -> DataFrame:

@@ -124,7 +124,6 @@ def resolve_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.incoming().select(N.name_key("company_name").alias("name_norm")),
     )
     amap = staging.alias_map(t.aliases())
-    amap = staging.small_side(amap, DEFAULT_CONFIG.broadcast_max_rows)
     joined = names.join(amap, names["name_norm"] == amap["alias_norm"], "left")
     return joined.select(
         "name_norm",
@@ -146,12 +145,15 @@ def check_alias_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stage_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master rows with their nine match keys."""
-    return _staged(spark, tables_dir).master.select("company_id", *staging.MATCH_KEYS)
+    t = _tables(spark, tables_dir)
+    return staging.stage_master(t.master(), t.aliases()).select("company_id", *staging.MATCH_KEYS)
 
 
 def stage_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records with record key and the nine match keys."""
-    return _staged(spark, tables_dir).records.select("record_key", "source_file", "row_num", *staging.MATCH_KEYS)
+    t = _tables(spark, tables_dir)
+    records = staging.stage_records(distinct_records(t.incoming()), t.aliases())
+    return records.select("record_key", "source_file", "row_num", *staging.MATCH_KEYS)
 
 
 def match_targets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def _one_pass(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     staged = _staged(spark, tables_dir)
     keys = dict(DEFAULT_CONFIG.passes)[name]
     sizes = blocking.block_sizes(staged.targets, [(name, keys)])
-    hot = staging.small_side(materialize(blocking.hot_blocks(sizes, DEFAULT_CONFIG.pairs_per_task), "hot-blocks"), DEFAULT_CONFIG.broadcast_max_rows)
+    hot = materialize(blocking.hot_blocks(sizes, DEFAULT_CONFIG.pairs_per_task), "hot-blocks")
     pairs = blocking.pair_pass(staged.probe(), staged.targets, keys, hot)
     return pairs.select("record_key", F.col("t_target_id").alias("target_id"), F.col("t_target_kind").alias("target_kind"))
 
@@ -256,8 +258,13 @@ def score_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Duplicate class of every candidate pair."""
-    return _scored(spark, tables_dir).select(
+    """Duplicate class of every candidate pair.
+
+    Only pairs with equal street numbers can be duplicates, so the texts of all others are not compared.
+    """
+    same_street = F.col("street_num") == F.col("t_street_num")
+    compared = {c: F.when(same_street, F.col(c)) for c in ("name_match", "address_norm")}
+    return scoring.score_pairs(_candidates(spark, tables_dir).withColumns(compared)).select(
         "record_key", F.col("matched_id").alias("target_id"), F.col("matched_kind").alias("target_kind"), "match_class"
     )
 
@@ -274,6 +281,11 @@ def _duplicates(spark: SparkSession, tables_dir: str) -> tuple[matching.Staged,
     return staged, materialize(matching.scored_pairs(staged, duplicates_only=True), "duplicates")
 
 
+def scored_pairs_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate pairs alone, scores unrounded; pairs that are no match are never formed."""
+    return _duplicates(spark, tables_dir)[1].select(*scoring.SCORED_COLUMNS)
+
+
 def duplicate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per duplicate pair, similarities rounded, for stewards."""
     return resolve.duplicate_report(_duplicates(spark, tables_dir)[1])
@@ -531,12 +543,11 @@ def added_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every table the import builds over the loaded files."""
     b = _Build(spark, tables_dir)
-    candidates = blocking.candidate_pairs(b.staged.probe(), b.staged.targets, DEFAULT_CONFIG)
-    return reports.table_row_counts(
+    candidates = blocking.count_candidates(b.staged.targets)
+    counts = reports.table_row_counts(
         {
             "stg_company": b.staged.master,
             "stg_purchased_company": b.staged.records,
-            "trn_scored_pairs": candidates,
             "dim_company_duplicates": b.duplicates,
             "dim_record_status": b.status,
             "dim_purchased_company": b.inserts,
@@ -544,6 +555,7 @@ def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             "dm_naive_import": resolve.naive_import(b.staged.master, b.staged.records),
         }
     )
+    return counts.unionByName(candidates.select(F.lit("trn_scored_pairs").alias("table_name"), "row_count"))
 
 
 def refresh_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -558,8 +570,8 @@ def refresh_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         reports.load_history(b.t.run_history()),
         reports.pending_files(b.t.list_files(), b.t.ledger()),
         counts,
-        reports.recent_audit(b.t.audit(), 20),
-        reports.sample_rows(b.master, 10),
+        reports.recent_audit(b.t.audit()),
+        reports.sample_rows(b.master, 120),
     )
 
 

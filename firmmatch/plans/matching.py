@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.operators import blocking, resolve, scoring, staging
 from firmmatch.plans.materialize import materialize
-from firmmatch.sources.tables import is_narrow, spread, spread_if_narrow
+from firmmatch.sources.tables import spread
 
 
 @dataclass
@@ -41,8 +41,7 @@ def stage(
     checkpoint folder, so later steps read it once computed and survive a lost executor.
     """
     targets = materialize(staging.alias_targets(aliases, config), "alias-targets")
-    targets = staging.small_side(targets, config.broadcast_max_rows)
-    stg_master = staging.stage_master(spread_if_narrow(master, "company_id"), aliases, config, targets)
+    stg_master = staging.stage_master(master, aliases, config, targets)
     stg_records = blocking.with_order(staging.stage_records(records, aliases, config, targets), order_major)
     if write_copies:
         stg_master = materialize(stg_master, "stg-company")
@@ -61,8 +60,8 @@ def scored_pairs(staged: Staged, duplicates_only: bool = False, probe: DataFrame
     """
     extra = ("street_num",) if duplicates_only else ()
     pairs = blocking.candidate_pairs(probe if probe is not None else staged.probe(), staged.targets, staged.config, extra)
-    if duplicates_only and is_narrow(staged.records):
-        # few pairs from a small input, each scored in Python: spread them over all cores
+    if duplicates_only:
+        # few pairs in unevenly filled blocks, each scored in Python: spread them over all cores
         pairs = spread(pairs)
     scored = scoring.score_pairs(pairs, staged.config)
     if duplicates_only:

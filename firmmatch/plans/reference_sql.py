@@ -165,6 +165,8 @@ SELECT record_key, source_file, company_name, address_1, city, state, zip, match
   matched_address, name_sim, addr_sim, zip_match, city_match, street_match, phone_match, domain_match, match_class
 FROM scored"""
 
+SCORED_PAIRS_DUPLICATES = SCORED_PAIRS + " WHERE match_class = 'duplicate'"
+
 DUPLICATE_REPORT = "WITH " + SCORED + """
 SELECT record_key, source_file, company_name, address_1, city, state, zip, matched_id, matched_name,
   matched_address, round(name_sim * 1000) / 1000 AS name_similarity, round(addr_sim * 1000) / 1000 AS address_similarity,
@@ -199,6 +201,7 @@ BY_QUERY = {
     "stage_records": STAGE_RECORDS,
     "candidate_pairs": CANDIDATE_PAIRS,
     "scored_pairs": SCORED_PAIRS,
+    "scored_pairs_duplicates": SCORED_PAIRS_DUPLICATES,
     "duplicate_report": DUPLICATE_REPORT,
     "record_status": RECORD_STATUS,
     "assign_ids": ASSIGN_IDS,

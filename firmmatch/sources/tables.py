@@ -44,31 +44,14 @@ class TableSet:
         return self.read("run_history")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` evenly over ``spark.sql.shuffle.partitions`` parts.
 
-    Used where the next step is CPU-heavy per row (regex cleaning, scoring): an explicit
-    repartition keeps its partition count, where an adaptive shuffle would merge small-in-bytes
-    partitions into a handful of long tasks.
+    Used where the next step is CPU-heavy per row (scoring): an explicit repartition keeps its
+    partition count, where an adaptive shuffle would merge partitions small in bytes into a handful
+    of long tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys) if keys else df.repartition(n)
-
-
-def is_narrow(df: DataFrame) -> bool:
-    """Whether a scan of ``df`` yields fewer partitions than the cluster has cores.
-
-    Only call it on a table scan (no shuffle in its plan): planning that is cheap.
-    """
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread ``df`` only when its scan yields fewer partitions than the cluster's cores.
-
-    A large input already arrives in many splits, and its shuffles stay sized by AQE.
-    """
-    return spread(df, *keys) if is_narrow(df) else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def distinct_records(incoming: DataFrame) -> DataFrame:

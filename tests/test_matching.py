@@ -45,6 +45,26 @@ def test_hot_blocks_split_into_tiles_keep_every_pair(spark):
     assert _verdicts(staged) == EXPECTED_STATUS
 
 
+def test_hot_blocks_too_many_to_broadcast_keep_every_pair(spark):
+    tiny = replace(DEFAULT_CONFIG, pairs_per_task=2, hot_block_salts=3)
+    staged = _staged(spark, tiny)
+    key = ["record_key", "t_target_id", "t_target_kind", "passes", "pass"]
+    whole = blocking.candidate_pairs(staged.probe(), staged.targets).select(*key).collect()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = blocking.candidate_pairs(staged.probe(), staged.targets, tiny).select(*key).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(split) == sorted(whole)
+
+
+def test_pairs_are_counted_without_forming_them(spark):
+    staged = _staged(spark)
+    assert blocking.count_candidates(staged.targets).collect() == [(blocking.candidate_pairs(staged.probe(), staged.targets).count(),)]
+    assert blocking.count_candidates(staged.targets.limit(0)).collect() == [(0,)]
+
+
 def test_candidates_respect_order_and_never_pair_master_with_master(spark):
     staged = _staged(spark)
     pairs = blocking.candidate_pairs(staged.probe(), staged.targets).collect()
