@@ -6,9 +6,9 @@ minimum hashes of their sets; inside a bucket a signature tree finds and verifie
 over many more looks only at buckets that still hold unlinked classes. Two classes right at the
 threshold miss every bucket with a chance below one in a hundred million.
 
-Large buckets are cut into blocks. Of a pass's classes, some meet the whole bucket and the others
-their own block: in the first pass a block's worth of all, in the second every class outside the
-bucket's largest group, so that no pair of groups is left out, however large the bucket is.
+Large buckets are cut into parts, and two parts that meet form a block, so no task holds more than a
+block's sets at once. In the first pass one part meets all others. In the second every part outside
+the bucket's largest group does, so that no pair of groups is left out, however large the bucket is.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from firmmatch.llm.keys import DOC_KEY, with_doc_key
 from firmmatch.llm.signature_tree import link_sets
@@ -89,11 +89,20 @@ def _link(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.
     yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["u", "v"])
 
 
-def _compare(places: DataFrame, everywhere: Column, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Links between the groups of each bucket in ``places`` (k, key, id, group, size)."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    spread = places.select("k", "key", "id", "group", F.explode(F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block"))
+def _compare(places: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Links between the groups of each bucket in ``places`` (k, key, id, group, size, roams, roaming).
+
+    A bucket above ``BLOCK`` sets is cut into parts of about that size. Parts of its ``roaming`` sets
+    that roam come first and meet every other part; the parts of the others meet only those. Each
+    meeting of two parts is one block.
+    """
+    first = F.ceil(F.col("roaming") / BLOCK).cast("int")
+    parts = F.ceil((F.col("size") - F.col("roaming")) / BLOCK).cast("int") + first
+    own = F.when(F.col("roams"), F.pmod(F.xxhash64("id"), first)).otherwise(first + F.pmod(F.xxhash64("id"), parts - first)).cast("int")
+    meets = F.sequence(F.lit(0), F.when(F.col("roams"), parts).otherwise(first) - 1)
+    blocks = F.transform(F.array_remove(meets, own), lambda other: F.least(own, other).cast("long") * parts + F.greatest(own, other))
+    whole = F.col("size") <= BLOCK
+    spread = places.select("k", "key", "id", "group", F.explode(F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(blocks)).alias("block"))
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         spread.join(sets, "id").repartition(partitions, "k", "key", "block").sortWithinPartitions("k", "key", "block")
@@ -122,15 +131,18 @@ def _linked_classes(docs: DataFrame, size: int, num: int, den: int) -> tuple[Dat
     wanted = classes.join(places.select("id").distinct(), "id").select("id", *[F.col(f"doc.{c}").alias(c) for c in DOC_KEY])
     sets = materialize(keyed.join(wanted, DOC_KEY).select("id", "text").mapInArrow(lambda batches: _sets(batches, size), "id long, shingles binary"), "sets")
 
-    first = places.where(F.col("k") < FIRST_BUCKETS).withColumn("group", F.col("id"))
-    links = materialize(_compare(first, F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("size") / BLOCK)) == 0, sets, num, den), "links")
+    first = places.where(F.col("k") < FIRST_BUCKETS).withColumns({
+        "group": F.col("id"), "roaming": F.lit(BLOCK), "roams": F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("size") / BLOCK)) == 0,
+    })
+    links = materialize(_compare(first, sets, num, den), "links")
     groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
-    rest = places.where(F.col("k") >= FIRST_BUCKETS).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    rest = places.where((F.col("k") >= FIRST_BUCKETS) | (F.col("size") > BLOCK)).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     largest = (
         rest.groupBy("k", "key", "group").agg(F.count("*").alias("n")).groupBy("k", "key")
-        .agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
+        .agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     )
-    more = _compare(rest.join(largest, ["k", "key"]), F.col("group") != F.col("largest"), sets, num, den)
+    rest = rest.join(largest, ["k", "key"]).withColumns({"roaming": F.col("size") - F.col("largest.n"), "roams": F.col("group") != F.col("largest.group")})
+    more = _compare(rest, sets, num, den)
     links = materialize(links.unionByName(more), "links")
     groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
     grouped = classes.select("id", "class", "doc").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
