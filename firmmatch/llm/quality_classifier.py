@@ -2,7 +2,7 @@
 
 Features are hashed words, hashed runs of four bytes and a mark for words that repeat the word
 before. Each hash bucket has a learned vector; a document is the mean of its features' vectors, and
-a softmax layer gives its class. Training is stochastic gradient descent in numpy on the driver, over
+a softmax layer gives its class. Training is stochastic gradient descent in numpy in one task, over
 at most ``MAX_TRAINING_DOCS`` labelled documents, spread over all of them by hash. Once trained, each
 bucket's vector is folded into its share of the score, so scoring a text is one mean of numbers.
 """
@@ -96,6 +96,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % HOLD_OUT_FOLDS == 0, F.lit(True))
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("quality", pa.int32())])).combine_chunks()
+    if len(rows):
+        weights = train(rows["text"].combine_chunks(), rows["quality"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
     """Train on at most ``max_docs`` labelled documents outside the held-out fold.
 
@@ -107,11 +114,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     rows = (
         docs.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
-        .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "quality").toArrow()
+        .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).repartition(1).sortWithinPartitions("doc_id")
     )
-    if not len(rows):
-        return np.zeros((1 << BUCKET_BITS) + 1)
-    return train(rows["text"].combine_chunks(), rows["quality"].to_numpy())
+    trained = rows.select("text", F.col("quality").cast("int")).mapInArrow(_train, "weights binary").first()
+    return np.frombuffer(trained.weights, np.float32) if trained else np.zeros((1 << BUCKET_BITS) + 1, np.float32)
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> DataFrame:
@@ -120,7 +126,7 @@ def score_documents(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> Da
     Null and empty texts get the score of a text without words.
     """
     rows = docs.select(F.struct(*[F.col(c) for c in keep]).alias("row"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, score double"
     scored = rows.mapInArrow(lambda batches: _score(batches, shared.value), schema)
     return scored.select(*[F.col("row")[c].alias(c) for c in keep], "score")
