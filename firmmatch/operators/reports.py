@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.functions import standardize as N
 from firmmatch.operators import blocking
-from firmmatch.schemas import MASTER_COLUMNS
 
 
 def tidy_master(master: DataFrame) -> DataFrame:
@@ -78,6 +77,11 @@ def pending_files(list_files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def next_list_rows(incoming: DataFrame, pending: DataFrame) -> DataFrame:
+    """Rows of the file that is next in the queue."""
+    return incoming.join(pending.where(F.col("queue_pos") == 1).select("source_file"), "source_file", "left_semi")
+
+
 def late_file_report(ledger: DataFrame, list_files: DataFrame) -> DataFrame:
     """Loaded files overtaken by a file with a greater name and a smaller load_seq.
 
@@ -175,12 +179,14 @@ def console_entries(
     queue: DataFrame,
     row_counts: DataFrame,
     audit: DataFrame,
-    sample: DataFrame,
+    next_rows: DataFrame,
+    samples: dict[str, DataFrame],
 ) -> DataFrame:
     """Everything the operator console shows after a run, as (section, position, item, value).
 
     One long table keeps the console a single read: the summary metrics, verdict counts, the
-    run log, the pending queue, table row counts, the newest audit rows and a master sample.
+    run log, the pending queue and the rows of its next file, table row counts, the newest audit
+    rows, and sample rows of each table in ``samples`` as JSON.
     """
 
     def text(c):
@@ -197,13 +203,13 @@ def console_entries(
         row_counts.select(F.lit("row_counts").alias("section"), F.lit(0).cast("long").alias("position"), F.col("table_name").alias("item"), text("row_count").alias("value")),
         audit.select(F.lit("audit").alias("section"), F.lit(0).cast("long").alias("position"), F.col("model_name").alias("item"),
                      F.concat_ws(" ", text("row_count"), text("loaded_at")).alias("value")),
-        sample.select(F.lit("sample").alias("section"), F.col("company_id").alias("position"), F.col("company_name").alias("item"),
-                      F.concat_ws(" | ", *[text(c) for c in sample.columns[2:]]).alias("value")),
+        next_rows.select(F.lit("next_list").alias("section"), F.col("row_num").alias("position"), F.col("source_file").alias("item"),
+                         F.to_json(F.struct(*next_rows.columns[2:])).alias("value")),
+        *[df.select(F.lit("sample").alias("section"), F.lit(0).cast("long").alias("position"), F.lit(name).alias("item"),
+                    F.to_json(F.struct("*")).alias("value")) for name, df in samples.items()],
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
-
-__all__ = ["MASTER_COLUMNS"]

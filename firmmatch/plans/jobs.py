@@ -559,19 +559,19 @@ def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Console data after a build: summary, verdicts, run log, queue, row counts, audit, sample."""
+    """Console data after a build: summary, verdicts, run log, queue, next list, row counts, audit, samples."""
     b = _Build(spark, tables_dir)
-    counts = reports.table_row_counts(
-        {"dim_record_status": b.status, "dim_company_duplicates": b.duplicates, "dim_purchased_company": b.inserts, "dim_company": b.dimension}
-    )
+    built = {"dim_record_status": b.status, "dim_company_duplicates": b.duplicates, "dim_purchased_company": b.inserts, "dim_company": b.dimension}
+    pending = reports.pending_files(b.t.list_files(), b.t.ledger())
     return reports.console_entries(
         reports.import_summary(b.dimension, b.status),
         reports.status_counts(b.status),
         reports.load_history(b.t.run_history()),
-        reports.pending_files(b.t.list_files(), b.t.ledger()),
-        counts,
+        pending,
+        reports.table_row_counts(built),
         reports.recent_audit(b.t.audit()),
-        reports.sample_rows(b.master, 120),
+        reports.next_list_rows(b.t.incoming(), pending),
+        {name: reports.sample_rows(df) for name, df in {"crm_company": b.master, **built}.items()},
     )
 
 

@@ -62,7 +62,7 @@ def _unique(df: DataFrame, col: str) -> DataFrame:
 
 
 def _not_null(df: DataFrame, col: str) -> DataFrame:
-    return quality.check_not_null(df, col).select(col)
+    return quality.check_not_null(df, col)
 
 
 def data_checks(aliases: DataFrame, staged: matching.Staged, tables: dict[str, DataFrame]) -> list[Check]:
