@@ -32,7 +32,7 @@ def with_order(records: DataFrame, major: str = "source_file") -> DataFrame:
     """Add ``ord``: the struct (major, row_num) that decides which record is earlier.
 
     ``source_file`` (binary string order) for a one-shot import, ``load_seq`` for file-by-file
-    loads, ``arrival_seq`` for a stream.
+    loads and streams.
     """
     return records.withColumn("ord", F.struct(F.col(major).alias("major"), F.col("row_num").alias("row_num")))
 

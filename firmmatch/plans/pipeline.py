@@ -1,8 +1,8 @@
 """The import pipeline: match, resolve, check, publish, upsert and audit.
 
-``import_lists`` is the whole batch build over the loaded files. ``load_next`` lands the next
-pending file and imports it against master and every stored record; ``reset_import`` starts
-over from master alone. All three write through a :class:`~firmmatch.plans.store.Store`.
+``import_lists`` is the whole batch build over the loaded files. ``load_file`` lands one file and
+imports it against master and every stored record, ``load_next`` does so with the next pending file;
+``reset_import`` starts over from master alone. All write through a :class:`~firmmatch.plans.store.Store`.
 """
 
 from __future__ import annotations
@@ -270,33 +270,51 @@ def load_next(
     store: Store,
     config: MatchConfig = DEFAULT_CONFIG,
 ) -> ImportResult | None:
-    """Import the next pending file against master and every stored record.
+    """Import the next pending file with :func:`load_file`.
 
-    Records are matched in load order (load_seq, row_num). Returns None when nothing is pending
-    (and writes nothing). The landed rows, staged records, duplicate pairs, published tables, audit
-    rows and ledger become visible in one commit, so after a stop at any point the next call imports
-    the file as if nothing had happened.
+    Returns None when nothing is pending (and writes nothing).
+    """
+    nxt = next_pending(list_files, store.ledger())
+    if nxt is None:
+        return None
+    return load_file(spark, master, incoming.where(F.col("source_file") == nxt), nxt, aliases, store, config)
+
+
+def load_file(
+    spark: SparkSession,
+    master: DataFrame,
+    rows: DataFrame,
+    source_file: str,
+    aliases: DataFrame,
+    store: Store,
+    config: MatchConfig = DEFAULT_CONFIG,
+) -> ImportResult:
+    """Import one file, given by its ``rows``, against master and every stored record.
+
+    Records are matched in load order (load_seq, row_num). The landed rows, staged records, duplicate
+    pairs, verdicts, published tables, audit rows and ledger become visible in one commit, so after a
+    stop at any point the next call imports the file as if nothing had happened.
 
     A verdict depends only on master, aliases and earlier records. While master and aliases are
     unchanged, only the new file is staged and matched; once they differ from the last load, all
-    landed files are. Issued company ids stay, and new ones lie above every id in the dimension.
+    landed files are. So they are when a file comes again: its rows replace the earlier ones under
+    its old load_seq. Issued company ids stay, and new ones lie above every id in the dimension.
     """
     run = Run.start()
     ledger = store.ledger()
-    nxt = next_pending(list_files, ledger)
-    if nxt is None:
-        return None
-    seq = (ledger.agg(F.max("load_seq")).collect()[0][0] or 0) + 1
-    entry = spark.createDataFrame([(nxt, seq, run.started_at)], LOAD_LEDGER)
-    ledger = store.write("load_ledger", ledger.unionByName(entry).coalesce(1), run)
-    rows = store.write("landing", distinct_records(incoming.where(F.col("source_file") == nxt)).select(*INCOMING_LIST.fieldNames()), run)
+    again = not ledger.where(F.col("source_file") == source_file).isEmpty()
+    if not again:
+        seq = (ledger.agg(F.max("load_seq")).collect()[0][0] or 0) + 1
+        ledger = ledger.unionByName(spark.createDataFrame([(source_file, seq, run.started_at)], LOAD_LEDGER))
+    ledger = store.write("load_ledger", ledger.coalesce(1), run)
+    rows = store.write("landing", distinct_records(rows).select(*INCOMING_LIST.fieldNames()), run)
 
     inputs = _fingerprint(master, aliases)
     known = store.read("load_inputs")
-    grown = known is not None and known.first()["fingerprint"] == inputs
+    grown = not again and known is not None and known.first()["fingerprint"] == inputs
     if not grown:
         store.write("load_inputs", spark.createDataFrame([(inputs,)], "fingerprint string"), run)
-        rows = store.landing(INCOMING_LIST).where(F.col("source_file") != nxt).unionByName(rows)
+        rows = store.landing(INCOMING_LIST).where(F.col("source_file") != source_file).unionByName(rows)
     new = matching.stage(master, loaded_records(rows, ledger), aliases, config, "load_seq")
     new_records = store.write("staged_records", new.records, run)
     stored = store.read_parts("staged_records", since="load_inputs") if grown else None
@@ -311,8 +329,8 @@ def load_next(
     inserts = store.write("work/inserts", issue_ids(status, master, previous, config, "load_seq"), run)
     tables = build_tables(staged, duplicates, status, inserts, master, previous, run)
     written, results, published, audit_rows = publish_build(
-        spark, store, aliases, staged, tables, run, "load_next", nxt,
-        ["load_ledger"] if grown else ["load_ledger", "load_inputs"], ["landing", "staged_records", "loaded_pairs"],
+        spark, store, aliases, staged, tables, run, "load_next", source_file,
+        ["load_ledger", "work/record_status", *([] if grown else ["load_inputs"])], ["landing", "staged_records", "loaded_pairs"],
     )
     return ImportResult(status.select(*VERDICT_COLUMNS, "load_seq"), written, results, published, audit_rows, run)
 
@@ -324,7 +342,7 @@ def reset_import(spark: SparkSession, master: DataFrame, store: Store) -> DataFr
     The audit log is kept; one run_history row with action 'reset' is appended.
     """
     run = Run.start()
-    emptied = [n for n in ("load_ledger", *PUBLISHED_MODELS) if n != "dim_company" and store.read(n) is not None]
+    emptied = [n for n in ("load_ledger", "work/record_status", *PUBLISHED_MODELS) if n != "dim_company" and store.read(n) is not None]
     for name in emptied:
         store.write(name, store.read(name).limit(0), run)
     dimension = store.write("dim_company", resolve.master_dimension(master).withColumn("run_timestamp", run.stamp()), run)

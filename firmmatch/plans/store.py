@@ -129,12 +129,6 @@ class Store:
         current = self.read("load_ledger")
         return current if current is not None else self.spark.createDataFrame([], LOAD_LEDGER)
 
-    def record_load(self, source_file: str, load_seq: int, run: Run) -> None:
-        """Append a file to the ledger (a new ledger version: the old rows plus this one)."""
-        row = self.spark.createDataFrame([(source_file, load_seq, run.started_at)], LOAD_LEDGER)
-        new = self.ledger().where(F.col("source_file") != source_file).unionByName(row)
-        self.publish("load_ledger", new.coalesce(1), run)
-
     def land(self, rows: DataFrame, part: str = "delivered") -> None:
         """Write list rows into the landing table, replacing what was landed as ``part`` before."""
         run = Run.start()
