@@ -25,10 +25,17 @@ MIN_ASSIGNED = 8
 
 WINDOW = 20
 #: Bits per character from which a window of a class counts as random. A window of 20 characters
-#: has log2(20) = 4.3 bits at most.
-THRESHOLDS = {"digits": 3.1, "hexadecimal": 3.2, "base64": 3.7}
-#: Candidates that are no secrets: UUIDs, and runs of letters alone (long words).
-ALLOWED = (r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", r"[A-Za-z]+", r"[0-9.\-/:]+", r"(.)\1*")
+#: has log2(20) = 4.3 bits at most. Of random strings of 20 digits, 99 % reach 2.5 bits.
+THRESHOLDS = {"digits": 2.5, "hexadecimal": 3.2, "base64": 3.7}
+#: Candidates that are no secrets: UUIDs, runs of letters alone (long words), times written as digits
+#: down to micro- or nanoseconds, and one repeated character. Dates, IP addresses and phone numbers with
+#: separators need no pattern: they have no run of 20 digits, and too few different characters for base64.
+ALLOWED = (
+    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
+    r"[A-Za-z]+",
+    r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){2}(?:[0-9]{6}|[0-9]{9})",
+    r"(.)\1*",
+)
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 _CLASSES = (("digits", re.compile(r"[0-9]+")), ("hexadecimal", re.compile(r"[0-9a-f]+|[0-9A-F]+")), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+")))
@@ -72,16 +79,18 @@ def _random_spans(text: str, allowed: list[re.Pattern]) -> list[tuple[int, int,
     for candidate in _CANDIDATE.finditer(text):
         if any(p.fullmatch(candidate[0]) for p in allowed):
             continue
-        taken: list[tuple[int, int]] = []
-        for name, runs in _CLASSES:
-            for run in runs.finditer(candidate[0]):
-                if len(run[0]) < WINDOW or any(p.fullmatch(run[0]) for p in allowed):
-                    continue
-                for a, b in entropy_spans(run[0], THRESHOLDS[name]):
-                    a, b = a + run.start(), b + run.start()
-                    if not any(x <= a and b <= y for x, y in taken):
-                        taken.append((a, b))
-                        spans.append((candidate.start() + a, candidate.start() + b, "entropy"))
+        found = [
+            (run.start() + a, run.start() + b)
+            for name, runs in _CLASSES
+            for run in runs.finditer(candidate[0])
+            if len(run[0]) >= WINDOW and not any(p.fullmatch(run[0]) for p in allowed)
+            for a, b in entropy_spans(run[0], THRESHOLDS[name])
+        ]
+        end = 0
+        for a, b in sorted(found, key=lambda s: (s[0], -s[1])):
+            if b > end:  # else it lies inside a span of another class
+                end = b
+                spans.append((candidate.start() + a, candidate.start() + b, "entropy"))
     return spans
 
 
