@@ -69,6 +69,34 @@ def scored_pairs(staged: Staged, duplicates_only: bool = False, probe: DataFrame
     return scored
 
 
+def repeated_candidates(staged: Staged) -> DataFrame:
+    """Every candidate pair, duplicate or not, whose record key or target id is held by several rows.
+
+    Only such pairs can occur twice, so a uniqueness check needs no others. The rows with a repeated
+    id are written first: they are few as a rule, and Spark then joins them without a shuffle.
+    """
+    config, targets = staged.config, staged.targets
+    same_id = (F.col("target_kind") == F.col("_kind")) & F.col("target_id").eqNullSafe(F.col("_id"))
+    ids = targets.groupBy(F.col("target_kind").alias("_kind"), F.col("target_id").alias("_id")).count().where("count > 1")
+    repeated = materialize(targets.join(ids, same_id, "left_semi"), "repeated-ids")
+    others = targets.join(repeated.select(F.col("target_kind").alias("_kind"), F.col("target_id").alias("_id")), same_id, "left_anti")
+
+    def records(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("target_kind") == "purchased").select(
+            F.col("target_id").alias("record_key"), "ord", F.col("target_file").alias("source_file"), *blocking.KEY_COLUMNS
+        )
+
+    def pairs(probe: DataFrame, candidates: DataFrame, few: DataFrame, many: DataFrame) -> DataFrame:
+        sides = [df.select(F.lit(kind).alias("target_kind"), *blocking.KEY_COLUMNS) for df, kind in ((few, "purchased"), (many, "crm"))]
+        sizes = blocking.block_sizes(sides[0].unionByName(sides[1]), config.passes)
+        hot = materialize(blocking.hot_blocks(sizes, config.pairs_per_task), "hot-blocks")
+        return blocking.candidate_pairs(probe, candidates, config, hot=hot)
+
+    again, once = records(repeated), records(others)
+    both = pairs(again, targets, again, targets).unionByName(pairs(once, repeated, repeated, once))
+    return both.select("record_key", scoring.side_label().alias("matched_side"), F.col("t_target_id").alias("matched_id"))
+
+
 def verdicts(staged: Staged, duplicates: DataFrame) -> DataFrame:
     """Every staged record with its verdict, from its duplicate pairs."""
     return resolve.record_status(staged.records, resolve.best_match(duplicates))

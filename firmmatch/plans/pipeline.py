@@ -65,6 +65,12 @@ def _not_null(df: DataFrame, col: str) -> DataFrame:
     return quality.check_not_null(df, col)
 
 
+def _repeated_pairs(staged: matching.Staged, duplicates: DataFrame) -> DataFrame:
+    """Candidate pairs that occur more than once, among all candidates and among the duplicates found."""
+    found = quality.check_unique_pairs(matching.repeated_candidates(staged)).unionByName(quality.check_unique_pairs(duplicates))
+    return found.groupBy("record_key", "matched_side", "matched_id").agg(F.max("occurrences").alias("occurrences"))
+
+
 def data_checks(aliases: DataFrame, staged: matching.Staged, tables: dict[str, DataFrame]) -> list[Check]:
     """The nineteen checks of a build, each as its offending rows."""
     status, inserts, dim, naive = (
@@ -81,7 +87,7 @@ def data_checks(aliases: DataFrame, staged: matching.Staged, tables: dict[str, D
         Check("stg_purchased_company.record_key.unique", "stg_purchased_company", _unique(staged.records, "record_key")),
         Check("stg_purchased_company.record_key.not_null", "stg_purchased_company", _not_null(staged.records, "record_key")),
         Check("match_keys_present", "stg_purchased_company", quality.check_match_keys(staged.master, staged.records)),
-        Check("unique_candidate_pairs", "duplicate_pairs", quality.check_unique_pairs(tables["duplicate_pairs"])),
+        Check("unique_candidate_pairs", "duplicate_pairs", _repeated_pairs(staged, tables["duplicate_pairs"])),
         Check("dim_record_status.record_key.unique", "dim_record_status", _unique(status, "record_key")),
         Check("dim_record_status.record_key.not_null", "dim_record_status", _not_null(status, "record_key")),
         Check("dim_record_status.status.not_null", "dim_record_status", _not_null(status, "status")),

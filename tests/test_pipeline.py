@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from firmmatch.operators import quality
-from firmmatch.plans import pipeline
+from firmmatch.operators import blocking, quality
+from firmmatch.plans import matching, pipeline
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST, LIST_FILES, LOAD_LEDGER
 
@@ -31,6 +31,25 @@ def test_import_publishes_tables_checks_and_audit(spark):
     assert len(stamps) == 1
 
 
+def test_repeated_candidates_are_counted_among_all_pairs(spark):
+    master, incoming, aliases = frames(spark)
+    # made-up row that repeats a company id in a town whose records are no duplicates of it
+    twin = spark.createDataFrame([(2, "Pine Bakery", "99 Pine Street", "Springfield", "IL", "62701", None, None, None)], master.schema)
+    master = master.unionByName(twin)
+    result = pipeline.import_lists(spark, master, incoming, aliases, _ledger(spark, ["list_a"]), Store.fresh(spark, "test"))
+    staged = matching.stage(master, incoming.where("source_file = 'list_a'").distinct(), aliases)
+    expected = {tuple(r) for r in quality.check_unique_pairs(matching.scored_pairs(staged)).collect()}
+    assert {r[0] for r in expected} == {f"list_a-00{i}" for i in range(1, 9)}
+    assert {r["check_name"]: r["failures"] for r in result.checks.collect()}["unique_candidate_pairs"] == len(expected)
+    # records under one key, and master rows without an id
+    keyless = master.withColumn("company_id", F.when(F.col("company_id") > 3, F.col("company_id")))
+    staged = matching.stage(keyless, incoming.distinct(), aliases)
+    records = staged.records.withColumn("record_key", F.when(F.col("row_num") < 4, F.lit("same")).otherwise(F.col("record_key")))
+    staged = matching.Staged(staged.master, records, blocking.match_targets(staged.master, records), staged.config)
+    counted = lambda pairs: sorted(map(str, quality.check_unique_pairs(pairs).collect()))
+    assert counted(matching.repeated_candidates(staged)) == counted(matching.scored_pairs(staged)) != []
+
+
 def test_publishing_again_leaves_one_copy_and_upsert_is_idempotent(spark):
     master, incoming, aliases = frames(spark)
     store = Store.fresh(spark, "test")
