@@ -3,7 +3,8 @@
 The windows of all benchmark items form a hash set that every task holds while it scans its
 documents once. A hit by hash is verified against the window's words. The set's size is bounded:
 items beyond ``MAX_WINDOWS`` windows are looked up in further blocks, each adding its hits to those
-that the earlier blocks found, so any number of items gives whole results.
+that the earlier blocks found, so any number of items gives whole results. A block's hits are written
+before the next block is read, so that one set at a time is in memory.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from firmmatch.llm.text import PLAIN_WORDS, slices, window_hashes, word_hashes
+from firmmatch.plans.materialize import materialize
 
 WINDOW = 10
 MAX_WINDOWS = 2_000_000
@@ -84,16 +86,19 @@ def _scan(batches: Iterator[pa.RecordBatch], windows: WindowSet) -> Iterator[pa.
         )
 
 
-def _blocks(benchmark: DataFrame, size: int, limit: int) -> Iterator[WindowSet]:
-    """Window sets of at most ``limit`` windows (or one item); items stream through the driver."""
+def _blocks(benchmark: DataFrame, size: int, limit: int) -> Iterator[tuple[WindowSet, bool]]:
+    """Window sets of at most ``limit`` windows (or one item), and whether another one follows.
+
+    Items stream through the driver, which keeps no set that it has handed out.
+    """
     block, count = WindowSet(size), 0
     for item, text in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator():
+        if count >= limit:
+            full, block, count = [block], WindowSet(size), 0
+            yield full.pop(), True
         block.add(item or "", text)
         count += len(text) // 2 + 1
-        if count >= limit:
-            yield block
-            block, count = WindowSet(size), 0
-    yield block
+    yield block, False
 
 
 def find_benchmark_words(
@@ -113,8 +118,11 @@ def find_benchmark_words(
         F.array().cast("array<string>").alias("items"), F.col("text"),
     )
     schema = found.schema
-    for windows in _blocks(benchmark, size, max_windows):
+    for windows, more in _blocks(benchmark, size, max_windows):
         found = found.mapInArrow(lambda batches, windows=windows: _scan(batches, windows), schema)
+        del windows
+        if more:
+            found = materialize(found, "benchmark-hits")
     return found.select(*[F.col("row")[c].alias(c) for c in keep], "n_words", "hits", "items")
 
 
