@@ -107,6 +107,21 @@ def count_candidates(targets: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -
     return block_sizes(targets, merged).agg(F.coalesce(total, F.lit(0)).cast("long").alias("row_count"))
 
 
+def records_with_candidates(targets: DataFrame, config: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ``record_key`` of every record that has a candidate pair, once each, without forming any pair.
+
+    A record has one where a block of its holds a master row or an earlier record.
+    """
+    entries = [
+        F.when(_key_present([F.col(k) for k in keys]), F.struct(F.lit(name).alias("pass"), F.array(*[F.col(k) for k in keys]).alias("key")))
+        for name, keys in config.passes
+    ]
+    rows = targets.select("target_kind", "target_id", "ord", F.explode(F.array(*entries)).alias("block")).where("block is not null")
+    blocks = rows.groupBy("block").agg(F.bool_or(F.col("target_kind") == "crm").alias("has_master"), F.min("ord").alias("first"))
+    held = rows.where(F.col("target_kind") == "purchased").join(blocks, "block").where(F.col("has_master") | (F.col("first") < F.col("ord")))
+    return held.select(F.col("target_id").alias("record_key")).distinct()
+
+
 def hot_blocks(sizes: DataFrame, pairs_per_task: int) -> DataFrame:
     """Keys whose join work exceeds one task's share, with the grid side ``tiles`` (> 1)."""
     work = F.col("record_rows") * (F.col("record_rows") + F.col("master_rows"))

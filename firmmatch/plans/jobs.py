@@ -540,38 +540,50 @@ def added_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.added_per_file(b.t.ledger(), b.status)
 
 
-def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of every table the import builds over the loaded files."""
-    b = _Build(spark, tables_dir)
+def _built_tables(b: _Build) -> dict[str, DataFrame]:
+    """Every table the import builds but the full pair table, whose rows are too many to form for a report."""
+    return {
+        "stg_company": b.staged.master,
+        "stg_purchased_company": b.staged.records,
+        "dim_company_duplicates": b.duplicates,
+        "dim_record_status": b.status,
+        "dim_purchased_company": b.inserts,
+        "dim_company": b.dimension,
+        "dm_naive_import": resolve.naive_import(b.staged.master, b.staged.records),
+    }
+
+
+def _row_counts(b: _Build) -> DataFrame:
     candidates = blocking.count_candidates(b.staged.targets)
-    counts = reports.table_row_counts(
-        {
-            "stg_company": b.staged.master,
-            "stg_purchased_company": b.staged.records,
-            "dim_company_duplicates": b.duplicates,
-            "dim_record_status": b.status,
-            "dim_purchased_company": b.inserts,
-            "dim_company": b.dimension,
-            "dm_naive_import": resolve.naive_import(b.staged.master, b.staged.records),
-        }
-    )
+    counts = reports.table_row_counts(_built_tables(b))
     return counts.unionByName(candidates.select(F.lit("trn_scored_pairs").alias("table_name"), "row_count"))
 
 
+def table_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every table the import builds over the loaded files."""
+    return _row_counts(_Build(spark, tables_dir))
+
+
+def _first_scored_pairs(staged: matching.Staged, limit: int = 120) -> DataFrame:
+    """Scored pairs of the first records that have any: they hold the first ``limit`` pairs by record key."""
+    keys = materialize(blocking.records_with_candidates(staged.targets).orderBy("record_key").limit(limit), "first-records")
+    return matching.scored_pairs(staged, probe=staged.probe().join(keys, "record_key", "left_semi")).select(*scoring.SCORED_COLUMNS)
+
+
 def refresh_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console data after a build: summary, verdicts, run log, queue, next list, row counts, audit, samples."""
     b = _Build(spark, tables_dir)
-    built = {"dim_record_status": b.status, "dim_company_duplicates": b.duplicates, "dim_purchased_company": b.inserts, "dim_company": b.dimension}
+    sampled = {"crm_company": b.master, **_built_tables(b), "trn_scored_pairs": _first_scored_pairs(b.staged)}
     pending = reports.pending_files(b.t.list_files(), b.t.ledger())
     return reports.console_entries(
         reports.import_summary(b.dimension, b.status),
         reports.status_counts(b.status),
         reports.load_history(b.t.run_history()),
         pending,
-        reports.table_row_counts(built),
+        _row_counts(b),
         reports.recent_audit(b.t.audit()),
         reports.next_list_rows(b.t.incoming(), pending),
-        {name: reports.sample_rows(df) for name, df in {"crm_company": b.master, **built}.items()},
+        {name: reports.sample_rows(df) for name, df in sampled.items()},
     )
 
 

@@ -1,9 +1,11 @@
 """Console and steward reports on small tables with their expected rows written out."""
 
 import json
+from collections import Counter
 from datetime import datetime, timezone
 
 from firmmatch.operators import reports
+from firmmatch.plans import jobs, matching
 from firmmatch.schemas import BUILD_AUDIT, COMPANY_SNAPSHOT, INCOMING_LIST, LIST_FILES, LOAD_LEDGER, RUN_HISTORY
 
 
@@ -88,3 +90,21 @@ def test_console_shows_the_next_list_and_samples(spark):
     assert json.loads(shown["next_list", 1, "b"]) == {"company_name": "b ltd"}
     assert json.loads(shown["sample", 0, "dim_company"]) == {"company_id": 1, "source": "crm_company"}
     assert shown["summary", 0, "duplicates_blocked"] == "2" and shown["row_counts", 0, "x"] == "1"
+
+
+def test_console_samples_and_counts_every_built_table(spark, data_dir):
+    folder = data_dir + "/sf0.001"
+    entries = jobs.refresh_console_job(spark, folder).collect()
+    counts = {r["item"]: int(r["value"]) for r in entries if r["section"] == "row_counts"}
+    samples = Counter(r["item"] for r in entries if r["section"] == "sample")
+    assert counts.keys() == {
+        "stg_company", "stg_purchased_company", "trn_scored_pairs", "dim_company_duplicates",
+        "dim_record_status", "dim_purchased_company", "dim_company", "dm_naive_import",
+    }
+    assert {name: samples[name] for name in counts} == {name: min(120, n) for name, n in counts.items()}
+    assert samples["crm_company"] > 0
+    # the sampled pairs are the first of the whole pair table
+    shown = sorted((p["record_key"], p["matched_side"], p["matched_id"]) for p in (json.loads(r["value"]) for r in entries if r["item"] == "trn_scored_pairs" and r["section"] == "sample"))
+    pairs = matching.scored_pairs(jobs._Build(spark, folder).staged).select(*jobs.scoring.SCORED_COLUMNS)
+    first = reports.sample_rows(pairs).collect()
+    assert shown == sorted((r["record_key"], r["matched_side"], r["matched_id"]) for r in first)
