@@ -29,6 +29,11 @@ def _distinct_values(*cols: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def _checked(spark: SparkSession, name: str, df: DataFrame, *tests: str, write: bool = True) -> DataFrame:
+    """``df`` published as table ``name`` of a fresh store, with the outcome of its column.test checks."""
+    return pipeline.publish_checked(Store.fresh(spark, name), {name: df}, [f"{name}.{test}" for test in tests], write=write)[name]
+
+
 def _staged(spark: SparkSession, tables_dir: str) -> matching.Staged:
     t = _tables(spark, tables_dir)
     return matching.stage(t.master(), distinct_records(t.incoming()), t.aliases(), DEFAULT_CONFIG)
@@ -271,7 +276,7 @@ def classify_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fuzzy join: every candidate pair scored and classified."""
-    return _scored(spark, tables_dir).select(*scoring.SCORED_COLUMNS)
+    return _checked(spark, "trn_scored_pairs", _scored(spark, tables_dir).select(*scoring.SCORED_COLUMNS))
 
 
 def _duplicates(spark: SparkSession, tables_dir: str) -> tuple[matching.Staged, DataFrame]:
@@ -288,7 +293,8 @@ def scored_pairs_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def duplicate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per duplicate pair, similarities rounded, for stewards."""
-    return resolve.duplicate_report(_duplicates(spark, tables_dir)[1])
+    report = resolve.duplicate_report(_duplicates(spark, tables_dir)[1])
+    return _checked(spark, "dim_company_duplicates", report).orderBy("record_key", "matched_id")
 
 
 def duplicate_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +314,9 @@ def _status(spark: SparkSession, tables_dir: str) -> tuple[matching.Staged, Data
 
 def record_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct record's verdict, ordered by record key."""
-    return _status(spark, tables_dir)[1].select(*resolve.RECORD_STATUS_COLUMNS).orderBy("record_key")
+    status = _status(spark, tables_dir)[1].select(*resolve.RECORD_STATUS_COLUMNS)
+    tests = ("status.not_null", "status.accepted_values", "record_key.not_null", "record_key.unique")
+    return _checked(spark, "dim_record_status", status, *tests).orderBy("record_key")
 
 
 def _inserts(spark: SparkSession, tables_dir: str) -> tuple[matching.Staged, DataFrame]:
@@ -324,7 +332,8 @@ def assign_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insert_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New records in the master schema with ids and provenance."""
-    return _inserts(spark, tables_dir)[1]
+    tests = ("company_id.not_null", "company_id.unique", "company_name.not_null")
+    return _checked(spark, "dim_purchased_company", _inserts(spark, tables_dir)[1], *tests)
 
 
 def company_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +345,8 @@ def company_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def naive_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master and purchased rows side by side, collisions flagged."""
     staged = _staged(spark, tables_dir)
-    return resolve.naive_import(staged.master, staged.records)
+    naive = resolve.naive_import(staged.master, staged.records)
+    return _checked(spark, "dm_naive_import", naive, "company_name.not_null", "source.not_null")
 
 
 def collision_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,13 +417,13 @@ def check_list_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Master rows with pinned types."""
-    return _tables(spark, tables_dir).master()
+    """Master rows with pinned types, their key checked."""
+    return _checked(spark, "crm_company", _tables(spark, tables_dir).master(), "company_id.not_null", "company_id.unique", write=False)
 
 
 def load_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alias rows with pinned types."""
-    return _tables(spark, tables_dir).aliases()
+    """Alias rows with pinned types, their key checked."""
+    return _checked(spark, "company_alias", _tables(spark, tables_dir).aliases(), "alias.not_null", "alias.unique", write=False)
 
 
 def pending_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -618,7 +628,10 @@ def load_next_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_ids_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids for the next file's new records, above every id in the snapshot and master."""
+    """Ids for the next file's new records, above every id in the snapshot and master.
+
+    The new companies are upserted into the snapshot; ids that master has issued again are reported.
+    """
     t = _tables(spark, tables_dir)
     nxt = pipeline.next_pending(t.list_files(), t.ledger())
     if nxt is None:
@@ -633,8 +646,12 @@ def assign_ids_incremental_job(spark: SparkSession, tables_dir: str) -> DataFram
     dups = matching.scored_pairs(staged, duplicates_only=True, probe=probe)
     status = matching.verdicts(staged, dups).where(F.col("source_file") == nxt)
     top = max(resolve.master_max_id(t.master()), resolve.master_max_id(t.snapshot()))
-    ids = resolve.assign_ids(status, top, DEFAULT_CONFIG)
-    return ids.select("record_key", "company_id")
+    inserts = materialize(resolve.insert_set(resolve.assign_ids(status, top, DEFAULT_CONFIG)), "inserts")
+    companies = resolve.company_dimension(t.master().limit(0), inserts).withColumn("run_timestamp", Run.start().stamp())
+    reissued = pipeline.Check("dim_company.company_id.reissued", "dim_company", quality.check_issued_ids(t.snapshot(), t.master()))
+    dimension = pipeline.upsert_dimension(t.snapshot(), companies)
+    pipeline.publish_checked(Store.fresh(spark, "assign-ids"), {"dim_company": dimension}, more=[reissued])
+    return inserts.select(F.col("source_record_key").alias("record_key"), "company_id")
 
 
 def reset_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -651,7 +668,9 @@ def land_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.fresh(spark, "landing")
     store.land(rows.select(*INCOMING_LIST.fieldNames()))
     landed = store.landing(INCOMING_LIST)
-    return landed.select(N.record_key("source_file", "row_num").alias("record_key"), *INCOMING_LIST.fieldNames())
+    keyed = landed.select(N.record_key("source_file", "row_num").alias("record_key"), *INCOMING_LIST.fieldNames())
+    tests = ("landing.record_key.not_null", "landing.record_key.unique")
+    return pipeline.publish_checked(store, {"landing": keyed}, tests, write=False)["landing"]
 
 
 def read_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:

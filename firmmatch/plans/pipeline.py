@@ -7,6 +7,7 @@ imports it against master and every stored record, ``load_next`` does so with th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -117,6 +118,42 @@ def check_results(checks: list[Check]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def store_checks(store: Store, checks: list[Check], run: Run) -> tuple[DataFrame, dict[str, bool]]:
+    """Write the outcome of every check and the offending rows of each failed one (not yet visible)."""
+    results = store.write("check_results", check_results(checks), run)
+    outcomes = {r["check_name"]: r["passed"] for r in results.collect()}
+    for c in checks:
+        if not outcomes[c.name]:
+            store.write(f"check_failures/{c.name}", c.offenders, run)
+    return results, outcomes
+
+
+COLUMN_TESTS = {"unique": quality.check_unique, "not_null": quality.check_not_null, "accepted_values": quality.check_accepted_values}
+
+
+def publish_checked(
+    store: Store, tables: dict[str, DataFrame], tests: Sequence[str] = (), more: Sequence[Check] = (), write: bool = True
+) -> dict[str, DataFrame]:
+    """Publish ``tables`` in one commit with the outcome of their checks, and return the written copies.
+
+    ``tests`` are named table.column.test, with a test of ``COLUMN_TESTS``; ``more`` are further checks.
+    Offending rows are stored and stay in their table. Without ``write`` the tables are checked as given.
+    """
+    run = Run.start()
+    if write:
+        tables = {name: store.write(name, df, run) for name, df in tables.items()}
+    checks = list(more)
+    for name in tests:
+        table, column, test = name.split(".")
+        checks.append(Check(name, table, COLUMN_TESTS[test](tables[table], column)))
+    names = list(tables) if write else []
+    if checks:
+        _, outcomes = store_checks(store, checks, run)
+        names += ["check_results", *(f"check_failures/{name}" for name, passed in outcomes.items() if not passed)]
+    store.commit(names, run)
+    return tables
+
+
 def withheld(failed: list[str], checks: list[Check]) -> set[str]:
     """Tables that must not be published because a check on an upstream table failed."""
     table_of = {c.name: c.table for c in checks}
@@ -185,12 +222,8 @@ def publish_build(
     """
     written = {name: store.write(name, df, run) for name, df in tables.items()}
     checks = data_checks(aliases, staged, written)
-    results = store.write("check_results", check_results(checks), run)
-    outcomes = {r["check_name"]: r["passed"] for r in results.collect()}
+    results, outcomes = store_checks(store, checks, run)
     failed = [name for name, passed in outcomes.items() if not passed]
-    for c in checks:
-        if c.name in failed:
-            store.write(f"check_failures/{c.name}", c.offenders, run)
     blocked = withheld(failed, checks)
     published = [n for n in PUBLISHED_MODELS if n not in blocked]
     counts = {r["table_name"]: r["row_count"] for r in reports.table_row_counts({n: written[n] for n in PUBLISHED_MODELS}).collect()}

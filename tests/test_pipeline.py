@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmmatch.operators import blocking, quality
-from firmmatch.plans import matching, pipeline
+from firmmatch.plans import jobs, matching, pipeline
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST, LIST_FILES, LOAD_LEDGER
 
@@ -211,3 +211,29 @@ def test_checks_fail_on_broken_input(spark):
     )
     rows = [tuple(r) for r in quality.check_list_headers(files).collect()]
     assert rows == [("odd", "address_3,website", "notes", True)]
+
+
+def test_single_table_jobs_publish_and_check(spark, data_dir, monkeypatch):
+    folder, stores, fresh = data_dir + "/sf0.001", [], Store.fresh
+    monkeypatch.setattr(Store, "fresh", lambda *args: stores.append(fresh(*args)) or stores[-1])
+    checked = lambda: {r["check_name"]: r["failures"] for r in stores[-1].read("check_results").collect()}
+
+    ids = {r["company_id"] for r in jobs.assign_ids_incremental_job(spark, folder).collect()}
+    snapshot, master = jobs.TableSet(spark, folder).snapshot(), jobs.TableSet(spark, folder).master()
+    before = {r[0] for r in snapshot.select("company_id").collect()}
+    assert ids and not ids & before
+    assert {r[0] for r in stores[-1].read("dim_company").select("company_id").collect()} == before | ids
+    reissued = quality.check_issued_ids(snapshot, master).count()
+    assert checked() == {"dim_company.company_id.reissued": reissued}
+    if reissued:
+        assert stores[-1].read("check_failures/dim_company.company_id.reissued").count() == reissued
+
+    naive = jobs.naive_import_job(spark, folder)
+    nameless = naive.where("company_name is null").count()
+    assert checked() == {"dm_naive_import.company_name.not_null": nameless, "dm_naive_import.source.not_null": 0}
+    assert stores[-1].read("dm_naive_import").count() == naive.count()
+    for job, tests in ((jobs.load_master_job, 2), (jobs.load_aliases_job, 2), (jobs.land_lists_job, 2), (jobs.record_status_job, 4), (jobs.insert_set_job, 3)):
+        assert job(spark, folder).count() > 0
+        assert len(checked()) == tests
+    report = jobs.duplicate_report_job(spark, folder)
+    assert stores[-1].read("dim_company_duplicates").count() == report.count() > 0
