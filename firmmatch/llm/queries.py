@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firmmatch.llm import (
-    decontamination, jaccard_join, line_dedup, packing, quality_classifier, quality_rules, secrets, sharding, token_counts, warc,
+    decontamination, jaccard_join, licenses, line_dedup, packing, quality_classifier, quality_rules, secrets, sharding, token_counts, warc,
 )
 from firmmatch.plans.materialize import shared_folder
 
@@ -83,3 +83,8 @@ def quality_ruled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word shingles."""
     return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), LINK_WORDS, LINK_THRESHOLD)
+
+
+def licenses_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licenses.license_report(read_table(spark, tables_dir, "documents"))

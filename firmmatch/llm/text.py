@@ -14,6 +14,7 @@ SLICE_BYTES = 2 << 20
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint64)
+AS_WRITTEN = _BYTES.astype(np.uint64)
 
 #: Bytes inside a word. Every separator is an ASCII byte, so bytes of longer characters stay whole.
 SPACED_WORDS = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
@@ -65,8 +66,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    """Hash every word (a maximal run of ``inside`` bytes within one text), A-Z read as a-z."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, letters: np.ndarray = LOWER) -> Words:
+    """Hash every word (a maximal run of ``inside`` bytes within one text), A-Z read as a-z.
+
+    ``letters`` maps each byte to the value it is hashed by; ``AS_WRITTEN`` tells A from a.
+    """
     n = len(data)
     word = np.zeros(n + 1, bool)
     word[:n] = inside[data]
@@ -77,7 +81,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Wo
     starts = np.flatnonzero(begins)
     ends = np.flatnonzero(word[:n] & (~word[1:] | edge[1:])) + 1
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((LOWER[data] + np.uint64(1)) * _powers(_BASE, n), out=sums[1:])
+    np.cumsum((letters[data] + np.uint64(1)) * _powers(_BASE, n), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
 
