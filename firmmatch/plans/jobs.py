@@ -15,8 +15,12 @@ from firmmatch.plans import matching, pipeline
 from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST
+from firmmatch.sources.quoted_lines import parse_lists
 from firmmatch.sources.tables import TableSet, distinct_records, loaded_records
 
+# Raw list lines that one task takes together.
+LINES_PER_BLOCK = 100_000
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
@@ -608,7 +612,7 @@ def _seeded_store(spark: SparkSession, t: TableSet, label: str) -> Store:
     store = Store.fresh(spark, label)
     run = Run.start()
     ledger = t.ledger()
-    store.land(distinct_records(t.incoming().join(ledger.select("source_file"), "source_file", "left_semi")).select(*INCOMING_LIST.fieldNames()))
+    store.land(distinct_records(t.incoming().join(ledger.select("source_file"), "source_file", "left_semi")).select(*INCOMING_LIST.fieldNames()), ledger)
     store.publish("load_ledger", ledger, run)
     store.publish("dim_company", t.snapshot(), run)
     store.append("audit", t.audit())
@@ -666,7 +670,7 @@ def land_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rows = distinct_records(t.incoming().join(t.list_files().select("source_file"), "source_file", "left_semi"))
     store = Store.fresh(spark, "landing")
-    store.land(rows.select(*INCOMING_LIST.fieldNames()))
+    store.land(rows.select(*INCOMING_LIST.fieldNames()), t.list_files())
     landed = store.landing(INCOMING_LIST)
     keyed = landed.select(N.record_key("source_file", "row_num").alias("record_key"), *INCOMING_LIST.fieldNames())
     tests = ("landing.record_key.not_null", "landing.record_key.unique")
@@ -677,3 +681,9 @@ def read_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows of listed files, repeats kept, in the nine declared columns."""
     t = _tables(spark, tables_dir)
     return t.incoming().join(t.list_files().select("source_file"), "source_file", "left_semi").select(*INCOMING_LIST.fieldNames())
+
+
+def stamp_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of newly delivered lists, parsed from their raw lines and stamped with file and number."""
+    lines = _tables(spark, tables_dir).delivered_lines()
+    return parse_lists(lines.select("source_file", F.expr(f"line_id div {LINES_PER_BLOCK}").alias("block"), F.col("line_id").alias("seq"), "line"))

@@ -4,8 +4,8 @@
   when a row naming that folder is appended to ``catalog``. Readers take the latest committed
   version, so a table is replaced as one unit and a failed run leaves the previous copy in place.
 * The load ledger is a published table too, so a reset can empty it with one commit.
-* The landing table is partitioned by ``source_file``; landing a file again overwrites only
-  its partition. Readers take landing rows of ledger files only.
+* The landing table keeps each list as its own part: the catalog names the folder that holds a list's
+  current rows, so landing a list again replaces its rows, and only its rows.
 * The audit log and the run history are append-only.
 """
 
@@ -106,16 +106,19 @@ class Store:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
-    def read_parts(self, name: str, since: str) -> DataFrame | None:
-        """The current parts of a table committed with or after the current version of ``since``."""
+    def _current_parts(self, name: str, since: str) -> DataFrame:
+        """The newest catalog row of each part of a table, if committed with or after the current version of ``since``."""
         catalog = self._catalog()
         start = catalog.where(F.col("table_name") == since).agg(F.max("committed_at").alias("start"))
-        paths = (
-            catalog.where(F.startswith("table_name", F.lit(f"{name}/"))).crossJoin(F.broadcast(start))
-            .where(F.col("start").isNull() | (F.col("committed_at") >= F.col("start")))
-            .groupBy("table_name").agg(F.max(F.struct("committed_at", "run_id", "path"))["path"].alias("path")).collect()
-        )
-        return self.spark.read.parquet(*[r["path"] for r in paths]) if paths else None
+        newest = catalog.where(F.startswith("table_name", F.lit(f"{name}/"))).crossJoin(F.broadcast(start)).where(
+            F.col("start").isNull() | (F.col("committed_at") >= F.col("start"))
+        ).groupBy("table_name").agg(F.max(F.struct("committed_at", "run_id", "path")).alias("v"))
+        return newest.select("table_name", "v.*")
+
+    def read_parts(self, name: str, since: str) -> DataFrame | None:
+        """The current parts of a table committed with or after the current version of ``since``."""
+        paths = [r["path"] for r in self._current_parts(name, since).select("path").distinct().collect()]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def publish(self, name: str, df: DataFrame, run: Run) -> DataFrame:
         """Write and commit in one step; returns the published rows."""
@@ -129,16 +132,29 @@ class Store:
         current = self.read("load_ledger")
         return current if current is not None else self.spark.createDataFrame([], LOAD_LEDGER)
 
-    def land(self, rows: DataFrame, part: str = "delivered") -> None:
-        """Write list rows into the landing table, replacing what was landed as ``part`` before."""
+    def land(self, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """Write list rows into the landing table, replacing all earlier rows of the same lists.
+
+        ``files`` names the delivered lists (``source_file``) where some of them may have no rows.
+        """
         run = Run.start()
-        self.write("landing", rows, run)
-        self.commit([], run, ["landing"], part)
+        rows = self.write("landing", rows, run)
+        names = (rows if files is None else files).select("source_file").distinct()
+        entries = names.select(
+            F.concat(F.lit("landing/"), "source_file").alias("table_name"), F.lit(f"{self.root}/tables/landing/run={run.run_id}").alias("path"),
+            F.lit(run.run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"),
+        )
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
     def landing(self, schema: StructType) -> DataFrame:
-        """All landed rows since the last reset."""
-        rows = self.read_parts("landing", since="reset")
-        return rows if rows is not None else self.spark.createDataFrame([], schema)
+        """All landed rows since the last reset, of each list those that came last."""
+        current = self._current_parts("landing", since="reset").select(F.substring("table_name", len("landing/") + 1, 1 << 30).alias("source_file"), "path", "run_id")
+        paths = [r["path"] for r in current.select("path").distinct().collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        landed = self.spark.read.option("basePath", f"{self.root}/tables/landing").parquet(*paths)
+        latest = current.select("source_file", F.col("run_id").alias("run"))
+        return landed.join(latest, ["source_file", "run"], "left_semi").select(*schema.fieldNames())
 
     # -- append-only logs --------------------------------------------------------------------
 

@@ -55,6 +55,10 @@ RUN_HISTORY = _schema(
     ("companies_added", L),
     ("companies_total", L),
 )
+DELIVERED_LINE = _schema(("line_id", L), ("source_file", S), ("line", S))
+RECORD_VERDICT = _schema(
+    ("record_key", S), ("source_file", S), ("status", S), ("matched_id", S), ("matched_name", S), ("run_timestamp", T)
+)
 
 TABLE_SCHEMAS = {
     "crm_company": CRM_COMPANY,
@@ -65,4 +69,6 @@ TABLE_SCHEMAS = {
     "company_snapshot": COMPANY_SNAPSHOT,
     "build_audit": BUILD_AUDIT,
     "run_history": RUN_HISTORY,
+    "delivered_line": DELIVERED_LINE,
+    "record_verdict": RECORD_VERDICT,
 }

@@ -43,6 +43,12 @@ class TableSet:
     def run_history(self) -> DataFrame:
         return self.read("run_history")
 
+    def delivered_lines(self) -> DataFrame:
+        return self.read("delivered_line")
+
+    def stored_verdicts(self) -> DataFrame:
+        return self.read("record_verdict")
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal ``df`` evenly over ``spark.sql.shuffle.partitions`` parts.

@@ -145,6 +145,33 @@ def test_a_stopped_load_leaves_no_trace(spark, monkeypatch):
     assert store.run_history().count() == 1
 
 
+def test_landing_a_list_replaces_that_list_alone(spark):
+    _, incoming, _ = frames(spark)
+    store = Store.fresh(spark, "landing")
+    part = lambda f: incoming.where(F.col("source_file") == f)
+    landed = lambda: sorted((r["source_file"], r["row_num"]) for r in store.landing(INCOMING_LIST).collect())
+    rows = lambda *fs: sorted((r["source_file"], r["row_num"]) for r in incoming.where(F.col("source_file").isin(*fs)).collect())
+    store.land(part("list_a"))
+    store.land(part("list_b"))
+    assert landed() == rows("list_a", "list_b")
+    store.land(incoming.where("source_file <> 'list_b'"))
+    store.land(part("list_a").where("row_num = 2"))
+    assert landed() == sorted([("list_a", 2), *rows("list_b", "list_c")])
+    # a list that comes again without rows has none left
+    store.land(part("list_b").limit(0), spark.createDataFrame([("list_b",)], "source_file string"))
+    assert landed() == sorted([("list_a", 2), *rows("list_c")])
+
+
+def test_a_list_delivered_again_leaves_no_old_rows(spark):
+    master, incoming, aliases = frames(spark)
+    store = Store.fresh(spark, "again")
+    store.land(incoming.where("source_file = 'list_a'"))
+    store.publish("load_ledger", _ledger(spark, ["list_a"]), Run.start())
+    store.land(incoming.where("source_file = 'list_a' and row_num = 1"))
+    result = pipeline.load_next(spark, master, incoming, _files(spark, "list_a", "list_b"), aliases, store)
+    assert sorted(r["record_key"] for r in result.verdicts.collect()) == ["list_a-001", "list_b-001", "list_b-002", "list_b-003"]
+
+
 def test_after_a_reset_loads_start_afresh(spark):
     master, incoming, aliases = frames(spark)
     store, fresh = Store.fresh(spark, "reset"), Store.fresh(spark, "fresh")
