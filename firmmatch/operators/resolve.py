@@ -15,7 +15,7 @@ def round3(c):
 
 
 def duplicate_report(scored: DataFrame) -> DataFrame:
-    """One row per duplicate pair, similarities rounded, ordered by record_key then matched_id."""
+    """One row per duplicate pair, similarities rounded."""
     return (
         scored.where(F.col("match_class") == "duplicate")
         .select(
@@ -35,7 +35,6 @@ def duplicate_report(scored: DataFrame) -> DataFrame:
             "domain_match",
             "match_class",
         )
-        .orderBy("record_key", "matched_id")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from firmmatch.config import DEFAULT_CONFIG
 from firmmatch.functions import standardize as N
 from firmmatch.operators import blocking, clusters, quality, reports, resolve, scoring, staging
-from firmmatch.plans import matching, pipeline
+from firmmatch.plans import incremental, matching, pipeline
 from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST
@@ -687,3 +687,12 @@ def stamp_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of newly delivered lists, parsed from their raw lines and stamped with file and number."""
     lines = _tables(spark, tables_dir).delivered_lines()
     return parse_lists(lines.select("source_file", F.expr(f"line_id div {LINES_PER_BLOCK}").alias("block"), F.col("line_id").alias("seq"), "line"))
+
+
+def import_lists_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the next pending list alone and return all stored verdicts, earlier ones as they were."""
+    t = _tables(spark, tables_dir)
+    store = Store.fresh(spark, "lists")
+    incremental.start_store(store, t.incoming(), t.ledger(), t.stored_verdicts(), t.snapshot(), t.aliases())
+    incremental.import_next(spark, t.master(), t.incoming(), t.list_files(), t.aliases(), store)
+    return incremental.verdicts(store)

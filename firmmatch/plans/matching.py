@@ -79,6 +79,8 @@ def repeated_candidates(staged: Staged) -> DataFrame:
     same_id = (F.col("target_kind") == F.col("_kind")) & F.col("target_id").eqNullSafe(F.col("_id"))
     ids = targets.groupBy(F.col("target_kind").alias("_kind"), F.col("target_id").alias("_id")).count().where("count > 1")
     repeated = materialize(targets.join(ids, same_id, "left_semi"), "repeated-ids")
+    if repeated.isEmpty():
+        return staged.records.limit(0).select("record_key", F.lit("").alias("matched_side"), F.lit("").alias("matched_id"))
     others = targets.join(repeated.select(F.col("target_kind").alias("_kind"), F.col("target_id").alias("_id")), same_id, "left_anti")
 
     def records(rows: DataFrame) -> DataFrame:

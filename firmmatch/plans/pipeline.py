@@ -194,7 +194,6 @@ def build_tables(
     ts = run.stamp()
     updates = resolve.company_dimension(master, inserts).withColumn("run_timestamp", ts)
     return {
-        "duplicate_pairs": duplicates,
         "dim_company_duplicates": resolve.duplicate_report(duplicates).withColumn("run_timestamp", ts),
         "dim_record_status": status.select(*resolve.RECORD_STATUS_COLUMNS, "row_num").withColumn("run_timestamp", ts),
         "dim_purchased_company": inserts.withColumn("run_timestamp", ts),
@@ -208,6 +207,7 @@ def publish_build(
     store: Store,
     aliases: DataFrame,
     staged: matching.Staged,
+    duplicates: DataFrame,
     tables: dict[str, DataFrame],
     run: Run,
     action: str,
@@ -221,17 +221,17 @@ def publish_build(
     run's history row, and the tables and file parts the caller has written in the same run.
     """
     written = {name: store.write(name, df, run) for name, df in tables.items()}
-    checks = data_checks(aliases, staged, written)
+    checks = data_checks(aliases, staged, {**written, "duplicate_pairs": duplicates})
     results, outcomes = store_checks(store, checks, run)
     failed = [name for name, passed in outcomes.items() if not passed]
     blocked = withheld(failed, checks)
     published = [n for n in PUBLISHED_MODELS if n not in blocked]
-    counts = {r["table_name"]: r["row_count"] for r in reports.table_row_counts({n: written[n] for n in PUBLISHED_MODELS}).collect()}
+    counts = store.rows_written
     now = datetime.now(timezone.utc)
     audit_rows = spark.createDataFrame([(n, counts[n], run.invocation_id, now) for n in published], BUILD_AUDIT)
     store.write("audit", audit_rows, run)
     inserts = written["dim_purchased_company"]
-    added = inserts.count() if source_file is None else inserts.where(F.col("source_file") == source_file).count()
+    added = counts["dim_purchased_company"] if source_file is None else inserts.where(F.col("source_file") == source_file).count()
     history = (run.number, run.started_at, action, source_file, len(outcomes) - len(failed), len(failed), added, counts["dim_company"])
     store.write("run_history", spark.createDataFrame([history], RUN_HISTORY), run)
     visible = [n for n in written if n not in blocked]
@@ -279,12 +279,12 @@ def import_lists(
     run = Run.start()
     records = distinct_records(incoming.join(ledger.select("source_file", "load_seq"), "source_file", "inner"))
     staged = matching.stage(master, records, aliases, config)
-    duplicates = store.write("work/duplicate_pairs", matching.scored_pairs(staged, duplicates_only=True), run)
+    duplicates = store.write("duplicate_pairs", matching.scored_pairs(staged, duplicates_only=True), run)
     status = store.write("work/record_status", matching.verdicts(staged, duplicates), run)
     own = store.read("dim_company") if existing_dimension is None and not full_refresh else None
     inserts = store.write("work/inserts", issue_ids(status, master, own, config, "source_file"), run)
     tables = build_tables(staged, duplicates, status, inserts, master, own if own is not None else existing_dimension, run)
-    written, results, published, audit_rows = publish_build(spark, store, aliases, staged, tables, run, "import")
+    written, results, published, audit_rows = publish_build(spark, store, aliases, staged, duplicates, tables, run, "import", with_tables=["duplicate_pairs"])
     return ImportResult(status.select(*VERDICT_COLUMNS, "load_seq"), written, results, published, audit_rows, run)
 
 
@@ -368,7 +368,7 @@ def load_file(
     inserts = store.write("work/inserts", issue_ids(status, master, previous, config, "load_seq"), run)
     tables = build_tables(staged, duplicates, status, inserts, master, previous, run)
     written, results, published, audit_rows = publish_build(
-        spark, store, aliases, staged, tables, run, "load_next", source_file,
+        spark, store, aliases, staged, duplicates, tables, run, "load_next", source_file,
         ["load_ledger", "work/record_status", *([] if grown else ["load_inputs"])], ["landing", "staged_records", "loaded_pairs"],
     )
     return ImportResult(status.select(*VERDICT_COLUMNS, "load_seq"), written, results, published, audit_rows, run)

@@ -4,8 +4,8 @@
   when a row naming that folder is appended to ``catalog``. Readers take the latest committed
   version, so a table is replaced as one unit and a failed run leaves the previous copy in place.
 * The load ledger is a published table too, so a reset can empty it with one commit.
-* The landing table keeps each list as its own part: the catalog names the folder that holds a list's
-  current rows, so landing a list again replaces its rows, and only its rows.
+* Landed rows and stored verdicts are kept by list: the catalog names the folder that holds a list's
+  current rows, so writing a list again replaces its rows, and no other file is touched.
 * The audit log and the run history are append-only.
 """
 
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from firmmatch.plans.materialize import shared_folder
@@ -60,6 +60,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Rows of each table this object last wrote, counted while they were written.
+        self.rows_written: dict[str, int] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "store") -> "Store":
@@ -71,7 +73,9 @@ class Store:
     def write(self, name: str, df: DataFrame, run: Run) -> DataFrame:
         """Write a version of ``name`` (not yet visible) and return it read back."""
         path = f"{self.root}/tables/{name}/run={run.run_id}"
-        df.write.mode("overwrite").parquet(path)
+        counted = Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.rows_written[name] = counted.get["rows"]
         return self.spark.read.parquet(path)
 
     def commit(self, names: list[str], run: Run, parts: list[str] = (), part: str = "") -> None:
@@ -132,29 +136,37 @@ class Store:
         current = self.read("load_ledger")
         return current if current is not None else self.spark.createDataFrame([], LOAD_LEDGER)
 
-    def land(self, rows: DataFrame, files: DataFrame | None = None) -> None:
-        """Write list rows into the landing table, replacing all earlier rows of the same lists.
+    def put_lists(self, name: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """Write rows of some lists into table ``name``, replacing all earlier rows of the same lists.
 
-        ``files`` names the delivered lists (``source_file``) where some of them may have no rows.
+        ``files`` names the lists (``source_file``) where some of them may have no rows.
         """
         run = Run.start()
-        rows = self.write("landing", rows, run)
-        names = (rows if files is None else files).select("source_file").distinct()
-        entries = names.select(
-            F.concat(F.lit("landing/"), "source_file").alias("table_name"), F.lit(f"{self.root}/tables/landing/run={run.run_id}").alias("path"),
+        rows = self.write(name, rows, run)
+        lists = (rows if files is None else files).select("source_file").distinct()
+        entries = lists.select(
+            F.concat(F.lit(f"{name}/"), "source_file").alias("table_name"), F.lit(f"{self.root}/tables/{name}/run={run.run_id}").alias("path"),
             F.lit(run.run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"),
         )
         entries.coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
-    def landing(self, schema: StructType) -> DataFrame:
-        """All landed rows since the last reset, of each list those that came last."""
-        current = self._current_parts("landing", since="reset").select(F.substring("table_name", len("landing/") + 1, 1 << 30).alias("source_file"), "path", "run_id")
+    def lists(self, name: str, since: str = "reset") -> DataFrame | None:
+        """All lists' rows in table ``name`` since the last reset, of each list those that came last."""
+        current = self._current_parts(name, since).select(F.substring("table_name", len(name) + 2, 1 << 30).alias("source_file"), "path", F.col("run_id").alias("run"))
         paths = [r["path"] for r in current.select("path").distinct().collect()]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        landed = self.spark.read.option("basePath", f"{self.root}/tables/landing").parquet(*paths)
-        latest = current.select("source_file", F.col("run_id").alias("run"))
-        return landed.join(latest, ["source_file", "run"], "left_semi").select(*schema.fieldNames())
+            return None
+        rows = self.spark.read.option("basePath", f"{self.root}/tables/{name}").parquet(*paths)
+        return rows.join(current.select("source_file", "run"), ["source_file", "run"], "left_semi").drop("run")
+
+    def land(self, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """Write list rows into the landing table, replacing all earlier rows of the same lists."""
+        self.put_lists("landing", rows, files)
+
+    def landing(self, schema: StructType) -> DataFrame:
+        """All landed rows since the last reset."""
+        rows = self.lists("landing")
+        return self.spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
 
     # -- append-only logs --------------------------------------------------------------------
 
