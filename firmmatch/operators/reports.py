@@ -85,12 +85,17 @@ def next_list_rows(incoming: DataFrame, pending: DataFrame) -> DataFrame:
 def late_file_report(ledger: DataFrame, list_files: DataFrame) -> DataFrame:
     """Loaded files overtaken by a file with a greater name and a smaller load_seq.
 
-    Every loaded file is compared with every other; the ledger has one row per file.
+    Such pairs are the inversions between name order and load order, counted as merging sorted halves
+    would: at each level files are grouped into ranges of names, and a file in a range's first half counts
+    those of the second half that were loaded before it. No file is compared with every other.
     """
-    a = ledger.select("source_file", "load_seq")
-    b = ledger.select(F.col("source_file").alias("g_file"), F.col("load_seq").alias("g_seq"))
-    pairs = a.join(b, (b["g_file"] > a["source_file"]) & (b["g_seq"] < a["load_seq"]), "inner")
-    counts = pairs.groupBy("source_file", "load_seq").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    ranked = ledger.select("source_file", "load_seq", (F.row_number().over(Window.orderBy("source_file")) - 1).alias("place"), F.count(F.lit(1)).over(Window.partitionBy()).alias("files"))
+    levels = ranked.select("*", F.explode(F.sequence(F.lit(0), F.length(F.bin("files")))).alias("level"))
+    half = F.expr("shiftright(place, level)").alias("half")
+    second = F.expr("half % 2")
+    loaded_before = Window.partitionBy("level", F.expr("half div 2")).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+    counted = levels.select("source_file", "load_seq", "level", half).withColumn("overtaken", F.when(second == 0, F.sum(second).over(loaded_before)))
+    counts = counted.groupBy("source_file", "load_seq").agg(F.sum("overtaken").cast("long").alias("overtaken_by")).where("overtaken_by > 0")
     return counts.join(list_files.select("source_file", "arrived_at"), "source_file", "left").select(
         "source_file", "load_seq", "arrived_at", "overtaken_by"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from firmmatch.config import DEFAULT_CONFIG
 from firmmatch.functions import standardize as N
 from firmmatch.operators import blocking, clusters, quality, reports, resolve, scoring, staging
-from firmmatch.plans import incremental, matching, pipeline
+from firmmatch.plans import incremental, matching, pipeline, upkeep
 from firmmatch.plans.materialize import materialize
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST
@@ -696,3 +696,75 @@ def import_lists_incremental_job(spark: SparkSession, tables_dir: str) -> DataFr
     incremental.start_store(store, t.incoming(), t.ledger(), t.stored_verdicts(), t.snapshot(), t.aliases())
     incremental.import_next(spark, t.master(), t.incoming(), t.list_files(), t.aliases(), store)
     return incremental.verdicts(store)
+
+
+def preview_next_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct row of the next pending list, before it is loaded."""
+    t = _tables(spark, tables_dir)
+    rows = reports.next_list_rows(t.incoming(), reports.pending_files(t.list_files(), t.ledger()))
+    return distinct_records(rows).select(*INCOMING_LIST.fieldNames()).orderBy("row_num")
+
+
+# ---- upkeep of master, dimension and aliases ------------------------------------------------
+
+
+def calibrate_match_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each pattern of evidence is a true match, beside what the thresholds decide."""
+    return upkeep.calibrate_match_rule(_staged(spark, tables_dir))
+
+
+def suggest_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differing names found at one street number with the same phone or website."""
+    return upkeep.suggest_aliases(_staged(spark, tables_dir))
+
+
+def propose_master_fills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values for fields that master companies lack, taken from their duplicate records."""
+    return upkeep.propose_master_fills(_duplicates(spark, tables_dir)[1])
+
+
+def merge_companies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company id of the previous dimension with the id that survives; the merged dimension is published."""
+    t = _tables(spark, tables_dir)
+    merged = materialize(upkeep.merge_companies(t.snapshot(), t.aliases()), "merged")
+    survivors = merged.where("company_id = survivor_id").select("company_id")
+    _checked(spark, "dim_company", t.snapshot().join(survivors, "company_id", "left_semi"), "company_id.not_null", "company_id.unique")
+    return merged
+
+
+def resolve_new_companies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One company per cluster of records that master doesn't know, added to the dimension."""
+    staged, duplicates = _duplicates(spark, tables_dir)
+    new = materialize(upkeep.resolve_new_companies(staged, duplicates), "new-companies")
+    imported = new.select(
+        *[c for c in new.columns if c != "records"], F.lit(None).cast("string").alias("primary_contact"),
+        F.regexp_extract("source_record_key", "^(.*)-", 1).alias("source_file"),
+    )
+    _checked(spark, "dim_company", resolve.company_dimension(staged.master, imported), "company_id.not_null", "company_id.unique")
+    return new
+
+
+def missed_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely duplicates that no blocking pass compares, as zip and town are missing."""
+    return upkeep.missed_duplicates(_staged(spark, tables_dir))
+
+
+def withdraw_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take back the first loaded list with rows, and decide anew the records that duplicated its rows."""
+    t = _tables(spark, tables_dir)
+    first = t.ledger().join(t.incoming(), "source_file", "left_semi").agg(F.min("source_file")).first()[0]
+    if first is None:
+        return spark.createDataFrame([], "record_key string, old_matched_id string, status string, matched_id string, matched_name string")
+    store, _ = _import(spark, tables_dir)
+    store.land(t.incoming().join(t.ledger(), "source_file", "left_semi"))
+    store.publish("load_ledger", t.ledger(), Run.start())
+    return upkeep.withdraw_list(store, first)
+
+
+def company_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each master company: those of the previous dimension and today's."""
+    t = _tables(spark, tables_dir)
+    stored = t.snapshot().where("source = 'crm_company'").select(
+        "company_id", *upkeep.HISTORY_VALUES, F.lit(True).alias("is_current"), F.col("run_timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
+    )
+    return _checked(spark, "company_history", upkeep.update_history(stored, t.master(), Run.start().stamp()))
