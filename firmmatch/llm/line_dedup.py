@@ -108,7 +108,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     A run is one or more whole lines in a row that hold ``min_words`` words together. Its first
     place, by ``doc_id`` and then line, stays. Lines are compared without surrounding white space;
     blank lines go or stay with the line before them. Adds ``removed_lines``, the cut spans as (from,
-    to) over the non-blank lines from 0, empty where nothing was cut. A null text stays null, and a
+    to) over the non-blank lines from 0, empty where nothing was cut, in place of such a column of ``docs``. A null text stays null, and a
     text that repeats as a whole becomes empty. Rows with the same id and text are one document and
     keep the same lines. Rows without an id come last.
     """
@@ -125,5 +125,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.transform(F.array(_lines(F.col("text"))), rest)[0])
     return joined.select(
-        *[text.alias(c) if c == "text" else F.col("row")[a].alias(c) for c, a in zip(docs.columns, columns)], spans.alias("removed_lines")
+        *[text.alias(c) if c == "text" else F.col("row")[a].alias(c) for c, a in zip(docs.columns, columns) if c.lower() != "removed_lines"],
+        spans.alias("removed_lines"),
     )

@@ -9,8 +9,9 @@ half-empty ones at its end do not count.
 
 from __future__ import annotations
 
-import base64
+import json
 import math
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ PACK_TOKENS = 64 << 20
 
 #: Where the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{100000}")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKED = _PIECES + ", sequence_id long, offset long"
@@ -66,22 +68,46 @@ class OpenSequences:
             node >>= 1
 
 
-def load_encoder(ranks_path: str):
-    """A byte-level BPE encoder from a file of base64 tokens and ranks."""
-    import tiktoken
+def _byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+class Encoder:
+    """Ids of a byte-level BPE tokenizer file, as the tokenizers library gives them with its default settings.
 
-def _tokenize(batches: Iterator[pa.RecordBatch], ranks_path: str, end_id: int, room: int) -> Iterator[pa.RecordBatch]:
-    encoder = load_encoder(ranks_path)
+    tiktoken gives the same ids several times faster, but fails on very long white space, whose texts
+    go to the tokenizers library.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        letters = _byte_letters()
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.path = path
+        self.fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str) -> list[int]:
+        if _LONG_SPACE.search(text):
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all")
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, room: int) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(tokenizer_path)
     for batch in batches:
         rows: list[tuple] = []
         texts = batch.column("text")
         for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-            ids = np.array(encoder.encode_ordinary(texts[i].as_py() or "") + [end_id], "<u4")
+            ids = np.array(encoder.ids(texts[i].as_py() or "") + [end_id], "<u4")
             first = len(ids) % room or room
             cuts = [0, *range(first, len(ids) + 1, room)]
             rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -112,17 +138,17 @@ def _pack(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.RecordBat
         )
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, room: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     A document is its text's token ids and ``end_id``; a null or empty text is ``end_id`` alone.
     A document longer than ``room`` is cut into pieces of ``room`` tokens, the first of which may be
     shorter. Repeated rows and rows without a ``doc_id`` are packed one by one. No documents give no
-    rows. ``ranks_path`` must be readable on every executor.
+    rows. ``tokenizer_path``, a byte-level BPE file of the tokenizers library, must be readable on every executor.
     """
     pieces = materialize(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            lambda batches: _tokenize(batches, ranks_path, end_id, room), _PIECES
+            lambda batches: _tokenize(batches, tokenizer_path, end_id, room), _PIECES
         ),
         "pieces",
     )

@@ -23,9 +23,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def byte_ranks_path() -> str:
-    """Ranks of the byte-level vocabulary of 50,257 tokens."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def byte_tokenizer_path() -> str:
+    """The byte-level tokenizer of 50,257 tokens."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def documents_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), byte_ranks_path())
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), byte_tokenizer_path())
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Random strings are found by Shannon entropy. Candidate strings are cut into runs of one character
 class; a window slides over each run while character counts, and with them the entropy, are updated
 by the one character that enters and the one that leaves. Windows above the class's threshold merge
-into spans, unless an allow-list pattern matches the candidate.
+into spans, unless an allow-list pattern matches the candidate. Paths, addresses and identifiers are as
+varied as keys; parts of a candidate that read like words are therefore left out.
 """
 
 from __future__ import annotations
@@ -26,19 +27,52 @@ MIN_ASSIGNED = 8
 WINDOW = 20
 #: Bits per character from which a window of a class counts as random. A window of 20 characters
 #: has log2(20) = 4.3 bits at most. Of random strings of 20 digits, 99 % reach 2.5 bits.
-THRESHOLDS = {"digits": 2.5, "hexadecimal": 3.2, "base64": 3.7}
-#: Candidates that are no secrets: UUIDs, runs of letters alone (long words), times written as digits
+THRESHOLDS = {"digits": 2.5, "hexadecimal": 2.9, "base64": 3.3}
+#: Candidates that are no secrets: UUIDs, times written as digits
 #: down to micro- or nanoseconds, and one repeated character. Dates, IP addresses and phone numbers with
 #: separators need no pattern: they have no run of 20 digits, and too few different characters for base64.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"[A-Za-z]+",
     r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){2}(?:[0-9]{6}|[0-9]{9})",
     r"(.)\1*",
 )
 
+#: Letters that follow each letter in words and names of European languages; all other pairs are rare there.
+FOLLOWERS = {
+    "a": "bcdefgiklmnprstuvwxyz", "b": "abceijlorsuy", "c": "acehiklorstuy", "d": "adegilmnorsuvwy", "e": "abcdefgilmnopqrstuvwxy",
+    "f": "aefilorstuy", "g": "aeghilnorsuy", "h": "aeiorntuy", "i": "abcdefgklmnopqrstvxz", "j": "aeou", "k": "aeilnosy",
+    "l": "abcdefiklmoprstuvy", "m": "abeimnopsuy", "n": "acdefgijknostuvyz", "o": "abcdefghiklmnoprstuvwxyz", "p": "aehilmoprstuy",
+    "q": "u", "r": "abcdefgiklmnoprstuvwy", "s": "acehiklmnopqstuwy", "t": "aceghilmorstuwyz", "u": "abcdefgilmnoprstxz", "v": "aeiouy",
+    "w": "aehilnorsy", "x": "aceiptuy", "y": "aeilmnopst", "z": "aeiouyz",
+}
+_RARE_PAIRS = frozenset(a + b for a in FOLLOWERS for b in FOLLOWERS if b not in FOLLOWERS[a])
+
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+_PART = re.compile(r"[A-Za-z0-9]+")
+_PAIR = re.compile(r"(?=([A-Z][A-Za-z]|[a-z]{2}))")
 _CLASSES = (("digits", re.compile(r"[0-9]+")), ("hexadecimal", re.compile(r"[0-9a-f]+|[0-9A-F]+")), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+")))
+
+
+def reads_like_words(text: str) -> bool:
+    """Whether a string is made of words: few digits, and few pairs of letters that words don't have.
+
+    Where a capital follows a small letter a new word begins. Of random letters half the pairs are rare.
+    """
+    pairs = [m[1].lower() for m in _PAIR.finditer(text)]
+    return 4 * sum(map(str.isdigit, text)) <= len(text) and 5 * sum(p in _RARE_PAIRS for p in pairs) <= len(pairs)
+
+
+def _odd_stretch(candidate: str) -> tuple[int, int]:
+    """The stretch of a candidate that is not made of words (empty if all of it is).
+
+    Where words make up most of it, as in an address with a key, that is from the first to the last other part.
+    """
+    odd = [m.span() for m in _PART.finditer(candidate) if len(m[0]) > 3 and not reads_like_words(m[0])]
+    if odd and not reads_like_words(candidate):
+        return 0, len(candidate)
+    return (odd[0][0], odd[-1][1]) if odd and not reads_like_words(candidate[odd[0][0] : odd[-1][1]]) else (0, 0)
+
+
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -79,10 +113,11 @@ def _random_spans(text: str, allowed: list[re.Pattern]) -> list[tuple[int, int,
     for candidate in _CANDIDATE.finditer(text):
         if any(p.fullmatch(candidate[0]) for p in allowed):
             continue
+        first, last = _odd_stretch(candidate[0])
         found = [
             (run.start() + a, run.start() + b)
             for name, runs in _CLASSES
-            for run in runs.finditer(candidate[0])
+            for run in runs.finditer(candidate[0], first, last)
             if len(run[0]) >= WINDOW and not any(p.fullmatch(run[0]) for p in allowed)
             for a, b in entropy_spans(run[0], THRESHOLDS[name])
         ]

@@ -26,6 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 
+#: Archives are read as they are stored. Spark would unpack a file named ``.gz`` in one task; Hadoop takes
+#: the codec whose ending comes closest in order, and no file has the ending that is declared here.
+#: The bundled Hadoop may go by either name of the option.
+AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".!.gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".!.gz",
+}
+
 _RECORD_FIELDS = (
     "record_id string, record_type string, target_uri string, refers_to_id string, "
     "payload_digest string, payload_bytes long, payload binary"
@@ -33,6 +42,8 @@ _RECORD_FIELDS = (
 _COLUMNS = [f.split()[0] for f in _RECORD_FIELDS.split(", ")]
 _TYPES = [pa.string()] * 5 + [pa.int64(), pa.binary()]
 
+UNREADABLE = (None, "unreadable", None, None, None, None, None)
+
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -121,32 +132,47 @@ def _starts_record(fragment: bytes) -> bool:
         return False
 
 
-def _decode(data: bytes) -> bytes | None:
-    """The content of a whole member; None if its end is missing."""
-    unpack = zlib.decompressobj(31)
-    out = unpack.decompress(data)
-    return out if unpack.eof else None
+class Member:
+    """A gzip member that is unpacked while its bytes arrive."""
+
+    def __init__(self, at: tuple | None = None):
+        self.at, self.raw, self.content = at, [], []
+        self.unpack = zlib.decompressobj(31)
+
+    def feed(self, data: bytes) -> bool:
+        """Take in more bytes; True once the member is whole. Damaged data raises ``zlib.error``."""
+        self.raw.append(data)
+        self.content.append(self.unpack.decompress(data))
+        return self.unpack.eof
 
 
 def _join_fragments(fragments: Iterator[tuple]) -> Iterator[tuple[tuple, bytes, bytes | None]]:
     """Join the fragments of each record: yields where it starts, its bytes and its content.
 
-    Content is None for bytes whose record starts or ends in another range.
+    Content is None for bytes whose record starts or ends in another range. Of a damaged member both are
+    None, and bytes up to the next record are skipped.
     """
-    at, data = None, b""
+    member, damaged = None, None
     for where, fragment in fragments:
         starts = _starts_record(fragment)
-        if at is not None and (starts or where[:2] != at[:2]):
-            yield at, data, None
-            at, data = None, b""
-        if at is None:
-            at = where
-        data += MAGIC + fragment
-        if (starts or len(data) > len(fragment) + 3) and _starts_record(data[3:]) and (content := _decode(data)) is not None:
-            yield at, data, content
-            at, data = None, b""
-    if at is not None:
-        yield at, data, None
+        if member and (starts or where[:2] != member.at[:2]):
+            yield member.at, b"".join(member.raw), None
+            member = None
+        if starts:
+            member, damaged = Member(where), None
+        if not member:
+            if damaged != where[:2]:
+                yield where, MAGIC + fragment, None
+            continue
+        try:
+            if member.feed(MAGIC + fragment):
+                yield member.at, None, b"".join(member.content)
+                member = None
+        except zlib.error:
+            yield member.at, None, None
+            member, damaged = None, where[:2]
+    if member:
+        yield member.at, b"".join(member.raw), None
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +186,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     rows, size = [], 0
     for (path, start, row), data, content in _join_fragments(fragments()):
-        record = _parse(content) if content is not None else None
-        if record or content is None:
-            rows.append((path, start, row, data if content is None else None, *(record or [None] * 7)))
-            size += len(data) if content is None else len(content)
+        record = UNREADABLE if content is None and data is None else content and _parse(content)
+        if record or data is not None:
+            rows.append((path, start, row, data, *(record or [None] * 7)))
+            size += len(data or content or b"")
         if size > 8 << 20:
             yield _batch(rows)
             rows, size = [], 0
@@ -176,28 +202,47 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["path", "start", "row", "rest", *_COLUMNS])
 
 
-def _stitch(rests: pa.Table) -> pa.Table:
-    """Records of one file that a chance magic number cut across byte ranges."""
-    out, data = [], b""
-    for rest in rests.sort_by([("start", "ascending"), ("row", "ascending")])["rest"].to_pylist():
-        data = rest if _starts_record(rest[3:]) else data + rest
-        if data and _starts_record(data[3:]) and (content := _decode(data)) is not None:
-            out.append(_parse(content))
-            data = b""
-    columns = zip(*records) if (records := [r for r in out if r]) else [()] * len(_COLUMNS)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, _TYPES)], _COLUMNS)
-
-
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response or revisit record of the gzipped WARC files in ``folder``.
+def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records that a chance magic number cut across byte ranges, from the left-over bytes of each file in order."""
+    file, member = None, None
+    for batch in batches:
+        found = []
+        for path, rest in zip(batch.column("path").to_pylist(), batch.column("rest")):
+            rest = rest.as_py()
+            if path != file or _starts_record(rest[3:]):
+                found += [UNREADABLE] if member else []
+                file, member = path, Member() if _starts_record(rest[3:]) else None
+            if member:
+                try:
+                    if member.feed(rest):
+                        found.append(_parse(b"".join(member.content)))
+                        member = None
+                except zlib.error:
+                    found.append(UNREADABLE)
+                    member = None
+        yield _records(found)
+    yield _records([UNREADABLE] if member else [])
+
+
+def _records(found: list[tuple | None]) -> pa.RecordBatch:
+    columns = zip(*records) if (records := [r for r in found if r]) else [()] * len(_COLUMNS)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _COLUMNS)
+
+
+def read_archives(spark: SparkSession, folder: str, with_unreadable: bool = False) -> DataFrame:
+    """One row per response or revisit record of the gzipped WARC files in ``folder``, whatever their names.
 
     ``payload_digest`` (base32 SHA-1) and ``payload_bytes`` describe the full payload, which only
     response records carry; a revisit takes both from its headers. Other record types are skipped.
+    Damaged and cut-off members are left out; ``with_unreadable`` returns a row for each of them, with the
+    type ``unreadable`` and nothing else. Tasks hold one record at a time.
     """
     parts = (
-        spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(folder)
+        spark.read.options(**AS_STORED).option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(folder)
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("data"))
         .mapInArrow(_read, f"path string, start long, row long, rest binary, {_RECORD_FIELDS}")
     )
-    cut = parts.where("rest is not null").select("path", "start", "row", "rest").groupBy("path").applyInArrow(_stitch, _RECORD_FIELDS)
-    return parts.where("rest is null").select(*_COLUMNS).unionByName(cut)
+    rests = parts.where("rest is not null").select("path", "start", "row", "rest")
+    cut = rests.repartition("path").sortWithinPartitions("path", "start", "row").mapInArrow(_stitch, _RECORD_FIELDS)
+    records = parts.where("rest is null").select(*_COLUMNS).unionByName(cut)
+    return records if with_unreadable else records.where(F.col("record_type") != UNREADABLE[1])

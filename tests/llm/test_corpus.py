@@ -44,6 +44,9 @@ def test_line_dedup_odd_rows(make_docs):
     got = [(r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(make_docs(docs), min_words=6).collect()]
     assert sorted(got, key=repr) == sorted([(1, run), (2, "x\ny"), (None, ""), (1, run), (3, None), (4, ""), (5, "\n\n")], key=repr)
     assert line_dedup.remove_repeated_lines(make_docs([])).count() == 0
+    once = line_dedup.remove_repeated_lines(make_docs(docs), min_words=6)
+    again = line_dedup.remove_repeated_lines(once, min_words=6)
+    assert again.columns == once.columns and sorted(map(str, again.where("doc_id > 1").select("doc_id", "text").collect())) == sorted(map(str, once.where("doc_id > 1").select("doc_id", "text").collect()))
 
 
 def test_warc_round_trip(spark, tmp_path):
@@ -108,15 +111,14 @@ def test_heavier_subtree_only_gains(spark):
 
 
 def test_packing(make_docs):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path + ".json")
-    tokenizer.encode_special_tokens = True
+    tokenizer = Tokenizer.from_file(path)
     random.seed(3)
     texts = [" ".join(random.choice(["one", "été", "12", "<|endoftext|>", "x\n\n"]) for _ in range(random.randint(0, 90))) for _ in range(60)]
     docs = [*enumerate(texts), (90, None), (91, "")]
-    rows = packing.pack_documents(make_docs(docs + [(91, "")]), path + ".tiktoken", room=32).collect()
+    rows = packing.pack_documents(make_docs(docs + [(91, "")]), path, room=32).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -135,7 +137,41 @@ def test_packing(make_docs):
         assert [a for a, _ in sorted(spans)] == ends[:-1] and ends[-1] <= 32
     total = sum(r.length for r in rows)
     assert len(sequences) <= 1.1 * total / 32 + 1
-    assert packing.pack_documents(make_docs([]), path + ".tiktoken").count() == 0
+    assert packing.pack_documents(make_docs([]), path).count() == 0
+
+
+def test_ids_of_special_tokens_and_very_long_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = packing.Encoder(path), Tokenizer.from_file(path)
+    assert encoder.ids("a<|endoftext|> b") == [64, 50256, 275]
+    for text in ["a <|endoftext|>\n<|endof|>", "\x00\x7f\xa0\xad é 漢 🙂", " " * 2_000_000 + "x", "a\n" + "\n" * 150_000, "ab" * 100_000]:
+        assert encoder.ids(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_archives_by_their_usual_name_and_with_damage(spark, tmp_path):
+    random.seed(6)
+    payloads = [random.randbytes(random.randint(10, 9000)) for _ in range(40)]
+    members = [gzip.compress(
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:t:%d>\r\nContent-Length: %d\r\n\r\nHTTP/1.1 200 OK\r\n\r\n%s\r\n\r\n" % (i, len(p) + 19, p)
+    ) for i, p in enumerate(payloads)]
+    for i in (7, 8, 20):  # spoilt in the middle
+        half = len(members[i]) // 2
+        members[i] = members[i][:half] + bytes(b ^ 255 for b in members[i][half : half + 40]) + members[i][half + 40 :]
+    members[-1] = members[-1][:-30]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for part in ("7000", "100000000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+            rows = warc.read_archives(spark, str(tmp_path / "crawl.warc.gz"), with_unreadable=True).collect()
+            whole = {f"urn:t:{i}": p for i, p in enumerate(payloads) if i not in (7, 8, 20, 39)}
+            assert {r.record_id: bytes(r.payload) for r in rows if r.record_type == "response"} == whole
+            assert sum(r.record_type == "unreadable" for r in rows) == 4 and len(rows) == 40
+        assert warc.read_archives(spark, str(tmp_path / "crawl.warc.gz")).count() == 36
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_open_sequences_finds_the_tightest_fit():
