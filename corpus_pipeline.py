@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firmmatch.llm import decontamination, jaccard_join, line_dedup, packing, quality_classifier
-from firmmatch.llm.queries import byte_ranks_path, read_table
+from firmmatch.llm.queries import byte_tokenizer_path, read_table
 from firmmatch.plans.materialize import materialize
 
 
@@ -38,7 +38,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack what is left into sequences of 1024 tokens."""
-    return packing.pack_documents(docs, byte_ranks_path())
+    return packing.pack_documents(docs, byte_tokenizer_path())
 
 
 STAGES = [
