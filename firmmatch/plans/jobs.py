@@ -378,8 +378,8 @@ def hot_block_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_unique_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate pairs scored more than once."""
-    return quality.check_unique_pairs(_scored(spark, tables_dir))
+    """Candidate pairs scored more than once; only rows that share an id are paired, as no others can repeat."""
+    return quality.check_unique_pairs(matching.repeated_candidates(_staged(spark, tables_dir)))
 
 
 def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
