@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmmatch.functions.similarity import jaro_winkler_py
-from firmmatch.operators import calibration, reports, scoring
+from firmmatch.operators import calibration, reports
 from firmmatch.plans import jobs, matching, upkeep
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST
