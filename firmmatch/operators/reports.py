@@ -134,6 +134,28 @@ def sample_rows(df: DataFrame, limit: int = 120) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(c) for c in df.columns]).limit(limit)
 
 
+def sample_cells(tables: dict[str, DataFrame], limit: int = 120) -> DataFrame:
+    """The sample of each table, one row per cell, so that tables with different columns fit one result.
+
+    Doubles are in ``number``, all other values as text in ``value``; a missing one has neither.
+    """
+    out = None
+    for name, df in tables.items():
+        place = F.row_number().over(Window.orderBy(*[F.asc_nulls_last(c) for c in df.columns]))
+        cells = F.array(*[
+            F.struct(
+                F.lit(column).alias("column_name"),
+                (F.lit(None) if kind == "double" else F.col(column)).cast("string").alias("value"),
+                (F.col(column) if kind == "double" else F.lit(None)).cast("double").alias("number"),
+            )
+            for column, kind in df.dtypes
+        ])
+        numbered = sample_rows(df, limit).select(place.cast("long").alias("position"), cells.alias("cells"))
+        part = numbered.select(F.lit(name).alias("table_name"), "position", F.inline("cells"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def search_companies(dimension: DataFrame, text: str) -> DataFrame:
     """Case-insensitive substring search over name, address, city and website, by company_id.
 

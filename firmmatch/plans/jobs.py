@@ -601,6 +601,19 @@ def refresh_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sample_built_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 120 rows of every table the import builds over the loaded files, cell by cell."""
+    b = _Build(spark, tables_dir)
+    return reports.sample_cells({
+        **_built_tables(b),
+        "stg_company": b.staged.master.select("company_id", *staging.MATCH_KEYS),
+        "stg_purchased_company": b.staged.records.select("record_key", "source_file", "row_num", *staging.MATCH_KEYS),
+        "trn_scored_pairs": _first_scored_pairs(b.staged),
+        "dim_company_duplicates": resolve.duplicate_report(b.duplicates),
+        "dim_record_status": b.status.select(*resolve.RECORD_STATUS_COLUMNS),
+    })
+
+
 def new_since_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companies of the fresh dimension whose id the previous snapshot lacks."""
     b = _Build(spark, tables_dir)
@@ -718,6 +731,11 @@ def suggest_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.suggest_aliases(_staged(spark, tables_dir))
 
 
+def alias_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate pairs that the import finds or loses because of each alias."""
+    return upkeep.alias_effect(_staged(spark, tables_dir), _tables(spark, tables_dir).aliases())
+
+
 def propose_master_fills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values for fields that master companies lack, taken from their duplicate records."""
     return upkeep.propose_master_fills(_duplicates(spark, tables_dir)[1])

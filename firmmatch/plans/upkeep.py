@@ -48,6 +48,32 @@ def suggest_aliases(staged: matching.Staged) -> DataFrame:
     return by_file.groupBy("name_a", "name_b").agg(F.sum("pairs").alias("pairs"), F.sum("records").alias("records"), F.count(F.lit(1)).alias("files"))
 
 
+def alias_effect(staged: matching.Staged, aliases: DataFrame) -> DataFrame:
+    """What each alias does: master rows and records that bear it, and the duplicate pairs gained and lost by it.
+
+    Only pairs with an aliased name on a side can change. They are formed once, from the plain names, and
+    scored twice: with all aliases, and with all but the one in question.
+    """
+    config = staged.config
+    applied = materialize(staging.alias_targets(aliases, config).where("alias_norm <> target"), "alias-targets")
+    plain = [rows.withColumn("name_match", F.col("name_norm")) for rows in (staged.master, staged.records)]
+    pairs = _street_pairs(matching.Staged(*plain, blocking.match_targets(*plain), config), *dict(config.passes))
+    for side in ("", "t_"):
+        names = applied.select(F.col("alias_norm").alias(f"{side}alias"), F.col("target").alias(f"{side}canonical"))
+        pairs = pairs.join(names, F.col(f"{side}name_match") == F.col(f"{side}alias"), "left")
+    cases = pairs.withColumn("alias_norm", F.explode(F.array_distinct(F.array_compact(F.array("alias", "t_alias")))))
+    resolved = {f"{s}name_match": F.coalesce(f"{s}canonical", f"{s}name_match") for s in ("", "t_")}
+    unaliased = {f"{s}name_match": F.when(F.col(f"{s}alias") == F.col("alias_norm"), F.col(f"{s}alias")).otherwise(F.col(f"{s}name_match")) for s in ("", "t_")}
+    scored = scoring.score_pairs(cases.withColumns(resolved), config).withColumn("with_alias", F.col("match_class").isNotNull())
+    again = scored.withColumns(unaliased).withColumn("name_sim", scoring.similarities()["name_sim"])
+    compared = again.select("alias_norm", "with_alias", scoring.duplicate_class(config).isNotNull().alias("without_alias"))
+    changes = compared.groupBy("alias_norm").agg(F.count_if(F.col("with_alias") & ~F.col("without_alias")).alias("gained"), F.count_if(F.col("without_alias") & ~F.col("with_alias")).alias("lost"))
+    effect = staging.alias_map(aliases, config).select("alias_norm")
+    for rows, name in ((staged.master, "companies"), (staged.records, "records")):
+        effect = effect.join(rows.groupBy(F.col("name_norm").alias("alias_norm")).agg(F.count(F.lit(1)).alias(name)), "alias_norm", "left")
+    return effect.join(changes, "alias_norm", "left").na.fill(0)
+
+
 #: Fields of a master company that its duplicates can fill, and their match keys.
 FILLED = {"zip": "zip5", "city": "city_norm", "phone": "phone10", "website": "web_domain"}
 

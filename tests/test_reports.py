@@ -57,6 +57,29 @@ def test_samples_sort_nulls_last(spark):
     assert tuples(reports.sample_rows(df, 3)) == [(1, "c"), (2, "b"), (2, None)]
 
 
+def test_sampled_cells(spark):
+    mixed = spark.createDataFrame([(None, 0.5, True), ("b", None, False), ("a", 1.5, None)], "x string, y double, z boolean")
+    counts = spark.createDataFrame([(7,)], "n long")
+    got = tuples(reports.sample_cells({"mixed": mixed, "counts": counts, "none": counts.limit(0)}, 2))
+    assert sorted(got, key=repr) == sorted([
+        ("mixed", 1, "x", "a", None), ("mixed", 1, "y", None, 1.5), ("mixed", 1, "z", None, None),
+        ("mixed", 2, "x", "b", None), ("mixed", 2, "y", None, None), ("mixed", 2, "z", "false", None), ("counts", 1, "n", "7", None),
+    ], key=repr)
+
+
+def test_built_tables_are_sampled(spark, data_dir):
+    folder = data_dir + "/sf0.001"
+    cells = jobs.sample_built_tables_job(spark, folder).collect()
+    b = jobs._Build(spark, folder)
+    pairs = matching.scored_pairs(b.staged).select(*jobs.scoring.SCORED_COLUMNS)
+    for name, whole in (("trn_scored_pairs", pairs), ("dim_company", b.dimension)):
+        at = {(r["position"], r["column_name"]): r["value"] if r["number"] is None else r["number"] for r in cells if r["table_name"] == name}
+        text = lambda v: v if v is None or isinstance(v, float) else str(v).lower() if isinstance(v, bool) else str(v)
+        everything = sorted(whole.collect(), key=lambda r: [(v is None, v.encode() if isinstance(v, str) else v or 0) for v in r])
+        assert at == {(i, c): text(r[c]) for i, r in enumerate(everything[:120], 1) for c in whole.columns}
+    assert len({r["table_name"] for r in cells}) == 8
+
+
 def test_search_spans_fields_and_skips_missing_ones(spark):
     company = lambda i, name, address, city, site: (i, name, address, city, None, None, None, site, None, "crm_company", None, day(1))
     rows = [company(3, "The Twelve", "Oaks Road 1", "X", None), company(1, "TWELVE OAKS", None, None, None), company(2, "Twelve", None, "Oaks", "n.example"), company(4, None, None, None, None)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmmatch.functions.similarity import jaro_winkler_py
-from firmmatch.operators import calibration, reports
+from firmmatch.operators import calibration, reports, staging
 from firmmatch.plans import jobs, matching, upkeep
 from firmmatch.plans.store import Run, Store
 from firmmatch.schemas import INCOMING_LIST
@@ -78,6 +78,27 @@ def test_suggested_aliases(staged, pairs):
     assert rows(upkeep.suggest_aliases(staged)) == sorted((*names, n, len(r), len(f)) for names, (n, r, f) in found.items())
 
 
+def test_alias_effect(spark, folder, staged, pairs):
+    aliases = jobs.TableSet(spark, folder).aliases()
+    canonical = {r["alias_norm"]: r["target"] for r in staging.alias_map(aliases).collect()}
+    names = {("crm", str(r["company_id"])): r["name_norm"] for r in staged.master.collect()}
+    names |= {("purchased", r["record_key"]): r["name_norm"] for r in staged.records.collect()}
+    used = Counter((kind, name) for (kind, _), name in names.items())
+    gained, lost = Counter(), Counter()
+    for r in pairs:
+        sides = names["purchased", r["record_key"]], names[r["matched_kind"], r["matched_id"]]
+        for alias in {s for s in sides if canonical.get(s)}:
+            name_sim = jaro_winkler_py(*[s if s == alias else canonical.get(s) or s for s in sides])
+            near = (r["zip_match"] or r["city_match"]) and name_sim >= 0.85 and r["addr_sim"] >= 0.7
+            without = near or ((r["phone_match"] or r["domain_match"]) and name_sim >= 0.8)
+            gained[alias] += r["match_class"] == "duplicate" and not without
+            lost[alias] += bool(r["match_class"] != "duplicate" and without)
+    got = upkeep.alias_effect(staged, aliases)
+    assert got.columns == ["alias_norm", "companies", "records", "gained", "lost"]
+    assert rows(got) == sorted(((a, used["crm", a], used["purchased", a], gained[a], lost[a]) for a in canonical), key=repr)
+    assert sum(gained.values()) > 0
+
+
 def fill_rows(pairs):
     votes = defaultdict(Counter)
     for r in pairs:
