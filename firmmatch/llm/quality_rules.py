@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from firmmatch.plans.materialize import materialize
+
 #: Rules in bit order; a document fails a rule when the expression over its measurements is true.
 RULES = {
     "too_few_words": "n_words < 50",
@@ -110,9 +112,27 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     )
 
 
-def quality_verdicts(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
-    """The ledger with ``base_failed`` and the verdict ``kept`` of a policy."""
-    return build_ledger(docs).select(
+def sole_rule(policy: str) -> Column:
+    """The one rule of the policy that a ledger row fails; null where it fails none or several."""
+    failed = F.col("failed").bitwiseAND(F.lit(mask(POLICIES[policy])))
+    return F.coalesce(*[F.when(failed == mask((rule,)), F.lit(rule)) for rule in POLICIES[policy]])
+
+
+def judge(ledger: DataFrame, policy: str = CURRENT) -> DataFrame:
+    """A stored ledger with ``base_failed``, the policy's verdict ``kept``, and what each rule does alone.
+
+    ``sole_rule`` names the rule without which a rejected document would stay, and ``sole_rule_docs``
+    counts the documents that this rule alone rejects. Both are null for all other documents.
+    """
+    alone = ablations(ledger, policy).select(F.col("rule").alias("sole_rule"), F.col("only_by_this_rule").alias("sole_rule_docs"))
+    judged = ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), (passes("base") & passes(policy)).alias("kept"), "failed",
+        (~passes("base")).alias("base_failed"), (passes("base") & passes(policy)).alias("kept"), "failed", sole_rule(policy).alias("sole_rule"),
     )
+    # one row per rule
+    return judged.join(F.broadcast(alone), "sole_rule", "left").select(*judged.columns, "sole_rule_docs")
+
+
+def quality_verdicts(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
+    """Write the ledger of ``docs`` once and apply a policy to it (see :func:`judge`)."""
+    return judge(materialize(build_ledger(docs), "quality-ledger"), policy)
