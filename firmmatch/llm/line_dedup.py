@@ -22,6 +22,8 @@ from firmmatch.llm.keys import DOC_KEY, with_doc_key
 from firmmatch.plans.materialize import materialize
 
 MIN_WORDS = 50
+#: A run with more places than this is looked up apart from the others; results don't depend on it.
+COMMON_COPIES = 1000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 #: Blank lines belong to the line before them.
@@ -89,8 +91,13 @@ def _later_copies(docs: DataFrame, min_words: int) -> DataFrame:
     name = ["length", "first_rank", "last_rank"]
     places = materialize(reduce(DataFrame.unionByName, intervals), "places")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *DOC_KEY, "line")
-    first = places.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return places.join(first, name).where(place != F.col("first")).select(*DOC_KEY, "line", "length")
+    repeated = materialize(places.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), "repeated-runs")
+    # Very common runs are few: written on their own they are small enough to be sent to the places, which
+    # so need not meet in one task.
+    common = materialize(repeated.where(F.col("copies") > COMMON_COPIES).drop("copies"), "common-runs")
+    marked = places.join(common, name, "left")
+    rare = marked.where("first is null").drop("first").join(repeated.where(F.col("copies") <= COMMON_COPIES).drop("copies"), name)
+    return marked.where("first is not null").unionByName(rare).where(place != F.col("first")).select(*DOC_KEY, "line", "length")
 
 
 def _merged_spans(runs: DataFrame) -> DataFrame:

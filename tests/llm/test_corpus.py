@@ -28,8 +28,9 @@ def brute_line_dedup(docs, min_words):
     return {d: "\n".join(x for i, x in enumerate(lines[d]) if i not in gone[d]) for d in lines}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_line_dedup(make_docs, seed):
+@pytest.mark.parametrize("seed, common", [(1, 1000), (2, 1000), (1, 3), (2, 1)])
+def test_line_dedup(make_docs, monkeypatch, seed, common):
+    monkeypatch.setattr(line_dedup, "COMMON_COPIES", common)
     random.seed(seed)
     pool = ["a b c", "d", "e f", "g h i j", "k l", "m n o p q r"]
     docs = [(i, "\n".join(random.choice(pool) for _ in range(random.randint(0, 9)))) for i in range(12)]
