@@ -2,8 +2,8 @@
 
 Spark has no built-in Jaro-Winkler, so scoring is the one step that runs in Python. It runs as
 an Arrow UDF: each batch's string buffers are read as numpy byte arrays without building Python
-objects, pairs are grouped by length, and the greedy matching runs as whole-array operations
-over each group. The definition (Winkler, 1990):
+objects, each distinct string becomes bit masks of the places of its bytes, and the greedy matching
+runs on these masks for thousands of pairs at once. The definition (Winkler, 1990):
 
 * NULL on either side gives NULL; an empty string gives 0.0, also when both are empty.
 * window ``w = max(max(len a, len b) // 2 - 1, 0)``; left to right, each byte of ``a`` takes the
@@ -22,74 +22,103 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Cells (pairs × longer length × longer length) handled per vectorized group.
-_GROUP_CELLS = 4_000_000
-_MAX_GROUP_ROWS = 2048
-
-
-def _byte_view(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Offsets (int64, n + 1), UTF-8 data bytes and validity of a string array."""
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
-    if not (pa.types.is_string(arr.type) or pa.types.is_large_string(arr.type)):
-        arr = arr.cast(pa.large_string())
-    validity, offsets_buf, data_buf = arr.buffers()[:3]
-    width = np.int64 if pa.types.is_large_string(arr.type) else np.int32
-    offsets = np.frombuffer(offsets_buf, dtype=width)[arr.offset : arr.offset + len(arr) + 1].astype(np.int64)
-    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, np.uint8)
-    valid = np.ones(len(arr), bool) if arr.null_count == 0 else ~np.asarray(arr.is_null())
-    return offsets, data, valid
-
-
-def _gather(offsets: np.ndarray, data: np.ndarray, rows: np.ndarray, lengths: np.ndarray, width: int, pad: int):
-    """Rows' bytes as an int16 matrix, padded with ``pad`` (which equals no byte)."""
-    cols = np.arange(width)
-    inside = cols[None, :] < lengths[:, None]
-    pos = offsets[rows][:, None] + cols[None, :]
-    out = np.full((len(rows), width), pad, dtype=np.int16)
-    out[inside] = data[pos[inside]]
-    return out
-
+# Pairs compared at once, and the most bytes of left strings (or of used places) that they hold together.
+_PAIRS = 4096
+_CELLS = 4_000_000
+
+
+class _Strings:
+    """The distinct strings of an Arrow array as UTF-8 bytes, and the ``numbers`` of its rows' strings (-1: null)."""
+
+    def __init__(self, column: pa.Array):
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        coded = pc.dictionary_encode(column.cast(pa.large_string()))
+        self.numbers = np.asarray(coded.indices.fill_null(-1)).astype(np.int64)
+        strings = coded.dictionary
+        _, offsets, data = strings.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1] if len(strings) else np.zeros(1, np.int64)
+        self.starts, self.lengths = offsets[:-1], np.diff(offsets)
+        self.data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+
+    def padded(self, numbers: np.ndarray) -> np.ndarray:
+        """The bytes of some strings, one string a column, as byte + 1; 0 fills up."""
+        lengths = self.lengths[numbers]
+        rows = np.arange(int(lengths.max()))[:, None]
+        inside = rows < lengths
+        out = np.zeros(inside.shape, np.int64)
+        out[inside] = self.data[(self.starts[numbers] + rows)[inside]]
+        out[inside] += 1
+        return out
+
+
+class _Places:
+    """Where each byte stands in some strings: bit i of a byte's mask is set if place i holds it.
+
+    ``masks`` has a row for each 64 places, and in it all strings' masks of one byte lie side by side:
+    a byte + 1 has its first one at ``code``, and a string stands ``offset`` further on.
+    """
 
-def _jaro_group(a: np.ndarray, b: np.ndarray, la: np.ndarray, lb: np.ndarray):
-    """Matches, transpositions and prefix length for one group of non-empty pairs."""
-    n, wa = a.shape
-    wb = b.shape[1]
+    def __init__(self, strings: _Strings, numbers: np.ndarray):
+        longest_first = np.argsort(-strings.lengths[numbers], kind="stable")
+        starts, lengths = (part[numbers[longest_first]] for part in (strings.starts, strings.lengths))
+        found = np.nonzero(np.bincount(strings.data, minlength=256))[0]
+        self.code = np.zeros(257, np.int64)  # 0: the end, or a byte found in none
+        self.code[found + 1] = np.arange(1, len(found) + 1) * len(numbers)
+        order = np.arange(len(numbers))
+        self.offset = np.empty_like(order)
+        self.offset[longest_first] = order
+        self.masks = np.zeros((-(-int(lengths[0]) // 64), len(numbers) * (len(found) + 1)), np.uint64)
+        longer = len(numbers) - np.searchsorted(lengths[::-1], np.arange(int(lengths[0])), "right")
+        for i, n in enumerate(longer.tolist()):
+            self.masks[i // 64, order[:n] + self.code[1:][strings.data[starts[:n] + i]]] |= np.uint64(1 << i % 64)
+
+
+def _lowest(bits: np.ndarray) -> np.ndarray:
+    """Only the lowest bit of each column."""
+    if len(bits) > 1:
+        bits = bits * (np.cumsum(bits != 0, axis=0) == 1)
+    return bits & np.negative(bits)
+
+
+def _count(at: np.ndarray, places: _Places, la: np.ndarray, lb: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Matches, transpositions and prefix length of pairs of strings with lengths ``la`` and ``lb``.
+
+    ``at`` has a column for each pair: where the right string's masks of the left one's bytes stand.
+    Each left byte takes the lowest free place of its mask inside the window; then the taken places, in
+    order, are held against the masks of the matched bytes.
+    """
+    words = np.arange(len(places.masks))[:, None] * 64
     window = np.maximum(np.maximum(la, lb) // 2 - 1, 0)
-    wmax = int(window.max())
-    used_b = np.zeros((n, wb), bool)
-    matched_a = np.zeros((n, wa), bool)
-    rows = np.arange(n)
-    cols = np.arange(wb)
-    for i in range(wa):
-        lo = max(0, i - wmax)
-        hi = min(wb, i + wmax + 1)
-        if lo >= hi:
-            continue
-        seg = cols[lo:hi]
-        cand = (b[:, lo:hi] == a[:, i : i + 1]) & ~used_b[:, lo:hi]
-        cand &= np.abs(seg[None, :] - i) <= window[:, None]
-        hit = cand.any(axis=1)
-        if not hit.any():
-            continue
-        first = cand.argmax(axis=1) + lo
-        r = rows[hit]
-        used_b[r, first[hit]] = True
-        matched_a[r, i] = True
-    m = matched_a.sum(axis=1)
-    top = int(m.max()) if n else 0
-    if top:
-        ka = np.argsort(~matched_a, axis=1, kind="stable")[:, :top]
-        kb = np.argsort(~used_b, axis=1, kind="stable")[:, :top]
-        ca = np.take_along_axis(a, ka, axis=1)
-        cb = np.take_along_axis(b, kb, axis=1)
-        live = np.arange(top)[None, :] < m[:, None]
-        t = ((ca != cb) & live).sum(axis=1) // 2
-    else:
-        t = np.zeros(n, np.int64)
-    k = min(4, wa, wb)
-    prefix = np.cumprod(a[:, :k] == b[:, :k], axis=1).sum(axis=1) if k else np.zeros(n, np.int64)
-    return m, t, prefix
+    ones = np.clip(window + 1 - words, 0, 64)
+    span = np.where(ones > 0, ~np.uint64(0) >> (64 - np.maximum(ones, 1)).astype(np.uint64), np.uint64(0))
+    free = np.full(span.shape, ~np.uint64(0))
+    matched = np.zeros(at.shape, np.uint64)
+    prefix, same, widest = np.zeros(len(la), np.int64), True, int(window.max())
+    for i, columns in enumerate(at):
+        mask = places.masks[:, columns]
+        if i < 4:
+            same = same & (mask[0] >> np.uint64(i) & np.uint64(1) == 1)
+            prefix += same
+        mask &= span
+        mask &= free
+        taken = _lowest(mask)
+        free ^= taken
+        np.negative((taken != 0).any(0).astype(np.uint64), out=matched[i])
+        carry = span[:-1] >> np.uint64(63)
+        span += span
+        span[1:] |= carry
+        if i < widest:
+            span[0] += window > i
+    used = ~free
+    m = np.bitwise_count(used).sum(0, dtype=np.int64)
+    in_order = np.zeros_like(used)
+    for columns, match in zip(at, matched):
+        place = _lowest(used)
+        place &= match
+        used ^= place
+        in_order |= places.masks[:, columns] & place
+    return m, (m - np.bitwise_count(in_order).sum(0, dtype=np.int64)) // 2, prefix
 
 
 def _winkler(j: np.ndarray, prefix: np.ndarray) -> np.ndarray:
@@ -106,147 +135,46 @@ def _winkler(j: np.ndarray, prefix: np.ndarray) -> np.ndarray:
     return out
 
 
-_ONE = np.uint64(1)
-_BITS_MAX = 63
+def _score(left: _Strings, right: _Strings, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of the left strings numbered ``a`` with the right strings numbered ``b``.
 
-
-def _lowest_bit_index(x: np.ndarray) -> np.ndarray:
-    """Index of the lowest set bit of each non-zero uint64 (a power of two is exact in float64)."""
-    low = x & (~x + _ONE)
-    return np.log2(low.astype(np.float64)).astype(np.int64)
-
-
-def _jaro_bits(a: np.ndarray, b: np.ndarray, la: np.ndarray, lb: np.ndarray):
-    """Matches, transpositions and prefix for pairs of at most 63 bytes, bit-parallel.
-
-    Each ``b`` becomes per-byte position masks (over the bytes present in the group); every
-    byte of ``a`` then takes the lowest unused, in-window position of its byte with a few
-    whole-vector integer operations.
+    Right strings that need about as many 64-bit words are compared together.
     """
-    n, wa = a.shape
-    wb = b.shape[1]
-    lut = np.zeros(258, np.int64)
-    present = np.zeros(258, bool)
-    present[a.ravel() + 2] = True
-    present[b.ravel() + 2] = True
-    symbols = np.nonzero(present)[0]
-    lut[symbols] = np.arange(len(symbols))
-    k_sym = len(symbols)
-    ca = lut[a + 2]
-    cb = lut[b + 2]
-    base = np.arange(n) * k_sym
-    # Position masks per (row, byte): bits are distinct, so a sum is an OR. Two 32-bit halves
-    # keep every float64 sum exact.
-    slots = (base[:, None] + cb).ravel()
-    col = np.broadcast_to(np.arange(wb), (n, wb)).ravel()
-    masks = np.zeros(n * k_sym, np.uint64)
-    for lo_bit in (0, 32):
-        sel = (col >= lo_bit) & (col < lo_bit + 32)
-        weights = np.exp2((col[sel] - lo_bit).astype(np.float64))
-        half = np.bincount(slots[sel], weights=weights, minlength=n * k_sym)
-        masks |= half.astype(np.uint64) << np.uint64(lo_bit)
-    gathered = masks[base[:, None] + ca].T.copy()
-    window = np.maximum(np.maximum(la, lb) // 2 - 1, 0)
-    pos = np.arange(wa)[:, None]
-    lo = np.maximum(pos - window[None, :], 0).astype(np.uint64)
-    hi = np.minimum(pos + window[None, :] + 1, lb[None, :]).astype(np.uint64)
-    spans = ((_ONE << hi) - _ONE) & ~((_ONE << lo) - _ONE)
-    spans[hi <= lo] = np.uint64(0)
-    used = np.zeros(n, np.uint64)
-    matched_a = np.zeros(n, np.uint64)
-    for i in range(wa):
-        cand = gathered[i] & spans[i] & ~used
-        low = cand & (~cand + _ONE)
-        used |= low
-        matched_a |= (low != 0).astype(np.uint64) << np.uint64(i)
-    m = np.bitwise_count(matched_a).astype(np.int64)
-    w = min(wa, wb)
-    t = (_in_order(a, matched_a)[:, :w] != _in_order(b, used)[:, :w]).sum(axis=1)
-    k = min(4, wa, wb)
-    prefix = np.cumprod(a[:, :k] == b[:, :k], axis=1).sum(axis=1) if k else np.zeros(n, np.int64)
-    return m, t // 2, prefix
-
-
-def _in_order(x: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """The bytes of ``x`` at the set positions of ``bits``, packed left in order; -3 after them."""
-    n, w = x.shape
-    flags = ((bits[:, None] >> np.arange(w, dtype=np.uint64)[None, :]) & _ONE).astype(bool)
-    slot = np.where(flags, np.cumsum(flags, axis=1) - 1, w)
-    out = np.full((n, w + 1), -3, dtype=np.int16)
-    out[np.arange(n)[:, None], slot] = x
-    return out[:, :w]
-
-
-def _score_group(a_off, a_data, b_off, b_data, rows, la, lb, out) -> None:
-    ra, rb = la[rows], lb[rows]
-    ga = _gather(a_off, a_data, rows, ra, int(ra.max()), -1)
-    gb = _gather(b_off, b_data, rows, rb, int(rb.max()), -2)
-    if int(ra.max()) <= _BITS_MAX and int(rb.max()) <= _BITS_MAX:
-        m, t, prefix = _jaro_bits(ga, gb, ra, rb)
-    else:
-        m, t, prefix = _jaro_group(ga, gb, ra, rb)
-    j = np.zeros(len(rows), np.float64)
-    hit = m > 0
-    mf = m[hit].astype(np.float64)
-    j[hit] = (mf / ra[hit] + mf / rb[hit] + (mf - t[hit]) / mf) / 3.0
-    out[rows] = _winkler(j, prefix)
+    la, lb = left.lengths[a], right.lengths[b]
+    words = 1 << np.ceil(np.log2(np.maximum(lb, 64) / 64)).astype(np.int64)
+    j = np.zeros(len(a), np.float64)
+    prefix = np.zeros(len(a), np.int64)
+    for size in np.unique(words[(la > 0) & (lb > 0)]).tolist():
+        todo = np.nonzero((words == size) & (la > 0) & (lb > 0))[0]
+        todo = todo[np.argsort(la[todo], kind="stable")]
+        rights, place = np.unique(b[todo], return_inverse=True)
+        places = _Places(right, rights)
+        while len(todo):
+            n = min(_PAIRS, len(todo))
+            while n > 1 and n * max(int(la[todo[n - 1]]), 64 * size) > _CELLS:
+                n //= 2
+            (rows, todo), (y, place) = (todo[:n], todo[n:]), (place[:n], place[n:])
+            lefts, x = np.unique(a[rows], return_inverse=True)
+            at = places.code[left.padded(lefts)][:, x] + places.offset[y]
+            m, t, prefix[rows] = _count(at, places, la[rows], lb[rows])
+            hit, m, t = rows[m > 0], m[m > 0], t[m > 0]
+            j[hit] = (m / la[hit] + m / lb[hit] + (m - t) / m) / 3.0
+    return _winkler(j, prefix)
 
 
 def jaro_winkler_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaro-Winkler similarity of two aligned Arrow string arrays, as a float64 array.
 
-    Identical (left, right) pairs in a batch are scored once: chain names and repeated
-    addresses recur many times inside one block.
+    Each distinct string of a batch is prepared once and each distinct (left, right) pair scored
+    once: inside a block the same names and addresses meet again and again.
     """
-    if isinstance(left, pa.ChunkedArray):
-        left = left.combine_chunks()
-    if isinstance(right, pa.ChunkedArray):
-        right = right.combine_chunks()
-    if len(left) > 1024:
-        pairs = pc.binary_join_element_wise(left, right, "\x00", null_handling="emit_null")
-        coded = pc.dictionary_encode(pairs)
-        if len(coded.dictionary) < 0.7 * len(left):
-            # the first row of each distinct pair stands for all its copies
-            idx = np.asarray(coded.indices.fill_null(-1))
-            order = np.unique(idx[idx >= 0], return_index=True)[1]
-            reps = np.nonzero(idx >= 0)[0][order]
-            scores = _score_arrays(left.take(pa.array(reps)), right.take(pa.array(reps)))
-            out = np.full(len(left), np.nan)
-            out[idx >= 0] = np.asarray(scores)[idx[idx >= 0]]
-            return pa.array(out, type=pa.float64(), mask=idx < 0)
-    return _score_arrays(left, right)
-
-
-def _score_arrays(left: pa.Array, right: pa.Array) -> pa.Array:
-    a_off, a_data, a_valid = _byte_view(left)
-    b_off, b_data, b_valid = _byte_view(right)
-    n = len(a_valid)
-    la = a_off[1:] - a_off[:-1]
-    lb = b_off[1:] - b_off[:-1]
-    valid = a_valid & b_valid
-    out = np.zeros(n, np.float64)
-    if n == 0:
-        return pa.array(out, type=pa.float64())
-    same = np.asarray(pc.fill_null(pc.equal(left, right), False))
-    out[valid & same & (la > 0)] = 1.0
-    todo = valid & ~same & (la > 0) & (lb > 0)
-    short = todo & (la <= _BITS_MAX) & (lb <= _BITS_MAX)
-    rows = np.nonzero(short)[0]
-    for start in range(0, len(rows), _MAX_GROUP_ROWS):
-        _score_group(a_off, a_data, b_off, b_data, rows[start : start + _MAX_GROUP_ROWS], la, lb, out)
-    long_rows = np.nonzero(todo & ~short)[0]
-    if len(long_rows):
-        longest = np.maximum(la[long_rows], lb[long_rows])
-        order = long_rows[np.argsort(longest, kind="stable")]
-        longest = np.maximum(la[order], lb[order])
-        start = 0
-        while start < len(order):
-            size = min(_MAX_GROUP_ROWS, len(order) - start)
-            while size > 1 and size * int(longest[start + size - 1]) ** 2 > _GROUP_CELLS:
-                size //= 2
-            _score_group(a_off, a_data, b_off, b_data, order[start : start + size], la, lb, out)
-            start += size
-    return pa.array(out, type=pa.float64(), mask=~valid)
+    x, y = _Strings(left), _Strings(right)
+    missing = (x.numbers < 0) | (y.numbers < 0)
+    pairs = pc.dictionary_encode(pa.array(x.numbers * max(1, len(y.lengths)) + y.numbers, mask=missing))
+    if not len(pairs.dictionary):
+        return pa.nulls(len(missing), pa.float64())
+    a, b = np.divmod(np.asarray(pairs.dictionary), len(y.lengths))
+    return pa.array(_score(x, y, a, b)[np.asarray(pairs.indices.fill_null(0))], mask=missing)
 
 
 def jaro_winkler_py(a: str | None, b: str | None) -> float | None:

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
@@ -29,13 +31,21 @@ def test_nulls_and_empties():
     assert got == [None, None, 0.0, 1.0, None]
 
 
-def test_long_strings_take_the_general_path():
+def test_long_strings():
     a = "x" * 1200
     b = "x" * 1100 + "y" * 100
     got = jaro_winkler_arrow(pa.array([a, a[:70]]), pa.array([b, b[:64]])).to_pylist()
     assert got == [jaro_winkler_py(a, b), jaro_winkler_py(a[:70], b[:64])]
 
 
+def test_lengths_around_whole_words():
+    random.seed(5)
+    sizes = [1, 2, 62, 63, 64, 65, 127, 128, 129, 200, 350]
+    texts = ["".join(random.choice("abc\x00é") for _ in range(n)) for n in sizes for _ in range(4)]
+    a, b = [x for x in texts for _ in texts], texts * len(texts)
+    assert jaro_winkler_arrow(pa.array(a), pa.array(b)).to_pylist() == [jaro_winkler_py(x, y) for x, y in zip(a, b)]
+
+
 text = st.one_of(st.none(), st.text(alphabet="abcde é", max_size=70))
 
 
