@@ -39,6 +39,42 @@ def similarities() -> dict[str, Column]:
     }
 
 
+def name_letters(name: str = "name_match") -> Column:
+    """The characters of a name as bits, by which :func:`highest_name_sim` compares it with another.
+
+    Each character has a bit for its first occurrence and one for any further, shared with the others of
+    the same code modulo 32. NULL for names that are not ASCII, as similarity is measured in bytes.
+    """
+    return F.expr(
+        f"if(octet_length({name}) = char_length({name}), aggregate(split({name}, ''), 0L, (bits, c) -> "
+        "bits | shiftleft(1L, ascii(c) % 32 + if((shiftright(bits, ascii(c) % 32) & 1) = 1, 32, 0))), null)"
+    )
+
+
+def highest_name_sim() -> Column:
+    """A value that the pair's ``name_sim`` can't exceed, from ``name_letters`` of both sides; NULL where one lacks them.
+
+    Characters that only one name has match nothing, which bounds the number of matches; they are taken to
+    be in the best order.
+    """
+    a, b = F.octet_length("name_match"), F.octet_length("t_name_match")
+    only_a = F.bit_count(F.col("name_letters").bitwiseAND(F.bitwise_not("t_name_letters")))
+    only_b = F.bit_count(F.col("t_name_letters").bitwiseAND(F.bitwise_not("name_letters")))
+    most = F.least(a - only_a, b - only_b)
+    matches = F.when(most < 0, 0).otherwise(most)
+    jaro = (matches / F.greatest(a, F.lit(1)) + matches / F.greatest(b, F.lit(1)) + 1) / 3
+    prefix = sum((F.substring("name_match", 1, n) == F.substring("t_name_match", 1, n)).cast("int") for n in range(1, 5))
+    return jaro + prefix * 0.1 * (1 - jaro) + 1e-9
+
+
+def may_be_duplicate(config: MatchConfig = DEFAULT_CONFIG) -> Column:
+    """False for pairs whose names are too different for either tier, as their characters show without scoring."""
+    signals = exact_signals()
+    contact = F.coalesce(signals["phone_match"], F.lit(False)) | F.coalesce(signals["domain_match"], F.lit(False))
+    needed = F.when(contact, F.lit(min(config.tier1_name, config.tier2_name))).otherwise(F.lit(config.tier1_name))
+    return F.coalesce(highest_name_sim() >= needed, F.lit(True))
+
+
 def duplicate_class(config: MatchConfig = DEFAULT_CONFIG) -> Column:
     """'duplicate' when tier 1 or tier 2 holds, else NULL; NULL signals count as false."""
 

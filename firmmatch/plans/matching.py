@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.operators import blocking, resolve, scoring, staging
 from firmmatch.plans.materialize import materialize
-from firmmatch.sources.tables import spread
+from firmmatch.sources.tables import shuffle_parts
 
 
 @dataclass
@@ -50,6 +50,12 @@ def stage(
     return Staged(stg_master, stg_records, targets, config)
 
 
+def street_pairs(probe: DataFrame, targets: DataFrame, config: MatchConfig) -> DataFrame:
+    """Candidate pairs with equal street numbers, with ``name_letters`` of both sides, dealt over all tasks for scoring."""
+    sides = [df.withColumn("name_letters", scoring.name_letters()) for df in (probe, targets)]
+    return blocking.candidate_pairs(*sides, config, ("street_num",), parts=shuffle_parts(probe.sparkSession))
+
+
 def scored_pairs(staged: Staged, duplicates_only: bool = False, probe: DataFrame | None = None) -> DataFrame:
     """Every candidate pair, scored and classified.
 
@@ -58,15 +64,14 @@ def scored_pairs(staged: Staged, duplicates_only: bool = False, probe: DataFrame
     phones shrink to blocks of one street number. ``probe`` restricts the record side, e.g.
     to one new file matched against everything stored before it.
     """
-    extra = ("street_num",) if duplicates_only else ()
-    pairs = blocking.candidate_pairs(probe if probe is not None else staged.probe(), staged.targets, staged.config, extra)
-    if duplicates_only:
-        # few pairs in unevenly filled blocks, each scored in Python: spread them over all cores
-        pairs = spread(pairs)
-    scored = scoring.score_pairs(pairs, staged.config)
-    if duplicates_only:
-        scored = scored.where(F.col("match_class") == "duplicate")
-    return scored
+    probe = probe if probe is not None else staged.probe()
+    if not duplicates_only:
+        return scoring.score_pairs(blocking.candidate_pairs(probe, staged.targets, staged.config), staged.config)
+    # In a large town many companies share a street number: most of their pairs are told apart by the
+    # letters of the names while they are formed, and the others are scored in the same task.
+    pairs = street_pairs(probe, staged.targets, staged.config)
+    scored = scoring.score_pairs(pairs.where(scoring.may_be_duplicate(staged.config)).drop("name_letters", "t_name_letters"), staged.config)
+    return scored.where(F.col("match_class") == "duplicate")
 
 
 def repeated_candidates(staged: Staged) -> DataFrame:

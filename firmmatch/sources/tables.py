@@ -50,6 +50,11 @@ class TableSet:
         return self.read("record_verdict")
 
 
+def shuffle_parts(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal ``df`` evenly over ``spark.sql.shuffle.partitions`` parts.
 
@@ -57,7 +62,7 @@ def spread(df: DataFrame) -> DataFrame:
     partition count, where an adaptive shuffle would merge partitions small in bytes into a handful
     of long tasks.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(shuffle_parts(df.sparkSession))
 
 
 def distinct_records(incoming: DataFrame) -> DataFrame:

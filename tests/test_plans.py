@@ -38,3 +38,10 @@ def test_dense_ids_never_rank_all_records_in_one_window(spark):
     # summed in one ordered window
     ranked = [line for line in plan.split("\n") if "Window [row_number()" in line]
     assert ranked and all("source_file" in line and "_bucket" in line for line in ranked)
+
+
+def test_pairs_are_scored_where_they_are_formed(spark):
+    # a town's companies form far more pairs of one street number than there are rows, so no pair is shuffled
+    plan = _plan(matching.scored_pairs(_staged(spark), duplicates_only=True))
+    scoring_input = plan.split("ArrowEvalPython", 1)[1].split("Join", 1)[0]
+    assert "Exchange" not in scoring_input

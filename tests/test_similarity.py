@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from firmmatch.functions.similarity import jaro_winkler_arrow, jaro_winkler_py
+from firmmatch.operators import scoring
 
 KNOWN = [
     ("martha", "marhta", 0.961111),
@@ -65,3 +66,15 @@ def test_repeated_pairs_scored_once_give_same_values(n):
     b = [names[(i // 5) % 5] for i in range(n)]
     got = jaro_winkler_arrow(pa.array(a), pa.array(b)).to_pylist()
     assert got == [jaro_winkler_py(x, y) for x, y in zip(a, b)]
+
+
+def test_letters_bound_the_name_similarity(spark):
+    rng = random.Random(5)
+    names = [f"{rng.choice(['oak', 'oka', 'ash', 'north', 'élan'])}{''.join(rng.choices('abcenorst 19', k=rng.randrange(14)))}" for _ in range(600)]
+    pairs = [*zip(names[::2], names[1::2]), ("", "oak"), ("", ""), ("acme foods", "acme food"), ("acme foods", "zulu rink")]
+    rows = spark.createDataFrame(pairs, "name_match string, t_name_match string")
+    limited = rows.withColumns({"name_letters": scoring.name_letters(), "t_name_letters": scoring.name_letters("t_name_match")})
+    limits = [(r[0], r[1], r["most"]) for r in limited.withColumn("most", scoring.highest_name_sim()).collect()]
+    assert all((most is None) == (not (a + b).isascii()) for a, b, most in limits)
+    assert all(jaro_winkler_py(a, b) <= most for a, b, most in limits if most is not None)
+    assert limits[-2][2] >= 0.85 > limits[-1][2]
