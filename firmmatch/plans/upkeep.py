@@ -23,7 +23,7 @@ from firmmatch.sources.tables import spread
 def _street_pairs(staged: matching.Staged, *passes: str) -> DataFrame:
     """Pairs with equal street numbers that one of the named passes finds."""
     config = replace(staged.config, passes=tuple(p for p in staged.config.passes if p[0] in passes))
-    return spread(blocking.candidate_pairs(staged.probe(), staged.targets, config, ("street_num",)))
+    return matching.street_pairs(staged.probe(), staged.targets, config)
 
 
 def calibrate_match_rule(staged: matching.Staged) -> DataFrame:
@@ -57,10 +57,10 @@ def alias_effect(staged: matching.Staged, aliases: DataFrame) -> DataFrame:
     config = staged.config
     applied = materialize(staging.alias_targets(aliases, config).where("alias_norm <> target"), "alias-targets")
     plain = [rows.withColumn("name_match", F.col("name_norm")) for rows in (staged.master, staged.records)]
-    pairs = _street_pairs(matching.Staged(*plain, blocking.match_targets(*plain), config), *dict(config.passes))
-    for side in ("", "t_"):
-        names = applied.select(F.col("alias_norm").alias(f"{side}alias"), F.col("target").alias(f"{side}canonical"))
-        pairs = pairs.join(names, F.col(f"{side}name_match") == F.col(f"{side}alias"), "left")
+    unaliased_rows = matching.Staged(*plain, blocking.match_targets(*plain), config)
+    names = applied.select(F.col("alias_norm").alias("alias"), F.col("target").alias("canonical"))
+    sides = [rows.join(names, F.col("name_match") == F.col("alias"), "left") for rows in (unaliased_rows.probe(), unaliased_rows.targets)]
+    pairs = matching.street_pairs(*sides, config).where("alias is not null or t_alias is not null")
     cases = pairs.withColumn("alias_norm", F.explode(F.array_distinct(F.array_compact(F.array("alias", "t_alias")))))
     resolved = {f"{s}name_match": F.coalesce(f"{s}canonical", f"{s}name_match") for s in ("", "t_")}
     unaliased = {f"{s}name_match": F.when(F.col(f"{s}alias") == F.col("alias_norm"), F.col(f"{s}alias")).otherwise(F.col(f"{s}name_match")) for s in ("", "t_")}
