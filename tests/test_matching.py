@@ -59,6 +59,15 @@ def test_hot_blocks_too_many_to_broadcast_keep_every_pair(spark):
     assert sorted(split) == sorted(whole)
 
 
+def test_rows_paired_among_themselves_give_all_candidates(spark):
+    for config in (DEFAULT_CONFIG, replace(DEFAULT_CONFIG, pairs_per_task=2)):
+        staged = _staged(spark, config)
+        expected = blocking.candidate_pairs(staged.probe(), staged.targets, config, ("street_num",))
+        got = blocking.pairs_among(blocking.match_rows(staged.master, staged.records), config, ("street_num",), 3)
+        assert got.columns == expected.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())) != []
+
+
 def test_pairs_are_counted_without_forming_them(spark):
     staged = _staged(spark)
     assert blocking.count_candidates(staged.targets).collect() == [(blocking.candidate_pairs(staged.probe(), staged.targets).count(),)]

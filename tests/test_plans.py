@@ -45,3 +45,11 @@ def test_pairs_are_scored_where_they_are_formed(spark):
     plan = _plan(matching.scored_pairs(_staged(spark), duplicates_only=True))
     scoring_input = plan.split("ArrowEvalPython", 1)[1].split("Join", 1)[0]
     assert "Exchange" not in scoring_input
+
+
+def test_rows_are_shuffled_once_for_both_sides_of_their_pairs(spark):
+    staged = _staged(spark)
+    verdict = (*resolve.DECIDING_COLUMNS, "company_name")
+    for pairs in (matching.scored_pairs(staged, duplicates_only=True), matching.scored_pairs(staged, duplicates_only=True, shown=("company_name",)).select(*verdict)):
+        pairs.collect()
+        assert _plan(pairs).split("== Initial Plan ==")[0].count("ReusedExchange") == 1
