@@ -68,6 +68,14 @@ def test_rows_paired_among_themselves_give_all_candidates(spark):
         assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())) != []
 
 
+def test_rows_of_common_street_numbers_are_dealt_by_block_and_keep_every_pair(spark):
+    staged = _staged(spark)
+    rows = blocking.match_rows(staged.master, staged.records)
+    # with more tasks than rows, every street number has more rows than a task's share
+    together, apart = (blocking.pairs_among(rows, DEFAULT_CONFIG, ("street_num",), parts).collect() for parts in (1, 50))
+    assert sorted(map(str, together)) == sorted(map(str, apart)) != []
+
+
 def test_pairs_are_counted_without_forming_them(spark):
     staged = _staged(spark)
     assert blocking.count_candidates(staged.targets).collect() == [(blocking.candidate_pairs(staged.probe(), staged.targets).count(),)]

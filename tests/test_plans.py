@@ -1,5 +1,7 @@
 """Plan shape of the matching: equi-joins only, one scoring node, no global single-task window."""
 
+from dataclasses import replace
+
 from firmmatch.plans import matching
 from firmmatch.operators import resolve
 from firmmatch.sources.tables import distinct_records
@@ -52,4 +54,12 @@ def test_rows_are_shuffled_once_for_both_sides_of_their_pairs(spark):
     verdict = (*resolve.DECIDING_COLUMNS, "company_name")
     for pairs in (matching.scored_pairs(staged, duplicates_only=True), matching.scored_pairs(staged, duplicates_only=True, shown=("company_name",)).select(*verdict)):
         pairs.collect()
-        assert _plan(pairs).split("== Initial Plan ==")[0].count("ReusedExchange") == 1
+        final = _plan(pairs).split("== Initial Plan ==")[0]
+        assert (final.count("Exchange hashpartitioning("), final.count("ReusedExchange")) == (1, 0)
+
+
+def test_rows_of_hot_blocks_are_shuffled_once_for_both_sides_of_their_pairs(spark):
+    staged = _staged(spark)
+    pairs = matching.scored_pairs(replace(staged, config=replace(staged.config, pairs_per_task=2)), duplicates_only=True)
+    pairs.collect()
+    assert _plan(pairs).split("== Initial Plan ==")[0].count("ReusedExchange") == 1
