@@ -7,8 +7,10 @@ full table of candidate pairs.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from firmmatch.config import DEFAULT_CONFIG, MatchConfig
 from firmmatch.functions import standardize as N
@@ -105,16 +107,25 @@ def merge_companies(dimension: DataFrame, aliases: DataFrame, config: MatchConfi
 
     Companies are matched with each other by the import's own rule, the larger id as the record. Of a
     group of linked companies the smallest master id survives, or the smallest id if none is from master.
+
+    Companies with the same match keys duplicate each other and match all others alike. Each is linked to the
+    first of them; only the first and the last, which have the others on either side, are matched.
     """
     keyed = staging.stage_master(dimension, aliases, config)
-    rows = materialize(keyed.select(
+    in_a_block = reduce(or_, (reduce(and_, (F.col(k).isNotNull() for k in keys)) for _, keys in config.passes))
+    alike = Window.partitionBy(*blocking.KEY_COLUMNS)
+    comparable = materialize(keyed.where(F.col("street_num").isNotNull() & (F.col("name_match") != "") & in_a_block).withColumns(
+        {"first": F.min("company_id").over(alike), "last": F.max("company_id").over(alike)}
+    ).select("company_id", "company_name", "address", "city", "state", "zip", *blocking.KEY_COLUMNS, "first", "last"), "companies")
+    rows = comparable.where("company_id in (first, last)").select(
         F.col("company_id").cast("string").alias("record_key"), F.lit("").alias("source_file"), "company_name", F.col("address").alias("address_1"),
         "city", "state", "zip", *blocking.KEY_COLUMNS, F.struct(F.col("company_id").alias("major"), F.lit(0).cast("long").alias("row_num")).alias("ord"),
-    ), "companies")
+    )
     none = keyed.limit(0)
     staged = matching.Staged(none, rows, blocking.match_targets(none, rows), config)
     links = matching.scored_pairs(staged, duplicates_only=True).select(F.col("record_key").cast("long").alias("u"), F.col("matched_id").cast("long").alias("v"))
-    groups = clusters.connected_components(links)
+    copies = comparable.where("company_id > first").select(F.col("company_id").alias("u"), F.col("first").alias("v"))
+    groups = clusters.connected_components(links.unionByName(copies))
     linked = dimension.select("company_id", (F.col("source") != "crm_company").alias("imported")).join(groups, F.col("company_id") == F.col("node"))
     best = linked.groupBy("component").agg(F.min(F.struct("imported", "company_id"))["company_id"].alias("survivor_id"), F.count(F.lit(1)).alias("group_size"))
     merged = linked.join(best, "component").select("company_id", "survivor_id", "group_size")

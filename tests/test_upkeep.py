@@ -150,6 +150,17 @@ def test_merged_companies(spark):
     assert rows(upkeep.merge_companies(dimension.withColumn("company_id", F.when(F.col("company_id") == 50, 1).otherwise(F.col("company_id"))), aliases))[0] == (1, 9, 3)
 
 
+def test_copies_of_a_company_are_not_all_compared_with_each_other(spark, monkeypatch):
+    shape = "company_id long, company_name string, address string, city string, state string, zip string, phone_number string, website string, source string"
+    made = [(n, "Globex" if n % 2 else "Globexx", "500 Industrial Pkwy", "Springfield", "IL", "62565", None, None, "crm_company") for n in range(1, 41)]
+    nameless = [(n, None, "500 Industrial Pkwy", "Springfield", "IL", "62565", None, None, "crm_company") for n in (50, 51)]
+    found, components = [], upkeep.clusters.connected_components
+    monkeypatch.setattr(upkeep.clusters, "connected_components", lambda links: found.append(links.count()) or components(links))
+    merged = upkeep.merge_companies(spark.createDataFrame(made + nameless, shape), spark.createDataFrame([], "alias string, canonical_name string"))
+    assert rows(merged) == sorted([*((n, 1, 40) for n in range(1, 41)), (50, 50, 1), (51, 51, 1)], key=repr)
+    assert found[0] < 50
+
+
 def test_new_companies(staged, pairs):
     dups = [r for r in pairs if r["match_class"] == "duplicate"]
     groups = groups_of([(r["record_key"], r["matched_id"]) for r in dups])
