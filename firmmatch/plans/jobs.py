@@ -311,7 +311,7 @@ def duplicate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate pairs and the distinct records among them."""
-    return reports.duplicate_totals(_duplicates(spark, tables_dir)[1])
+    return reports.duplicate_totals(_deciding_duplicates(_staged(spark, tables_dir)))
 
 
 def best_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
