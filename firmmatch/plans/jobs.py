@@ -758,7 +758,7 @@ def alias_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def propose_master_fills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values for fields that master companies lack, taken from their duplicate records."""
-    return upkeep.propose_master_fills(_duplicates(spark, tables_dir)[1])
+    return upkeep.propose_master_fills(matching.scored_pairs(_staged(spark, tables_dir), duplicates_only=True))
 
 
 def merge_companies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
