@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from firmmatch.plans import matching
+from firmmatch.plans.materialize import materialize
 from firmmatch.operators import resolve
 from firmmatch.sources.tables import distinct_records
 
@@ -63,3 +64,10 @@ def test_rows_of_hot_blocks_are_shuffled_once_for_both_sides_of_their_pairs(spar
     pairs = matching.scored_pairs(replace(staged, config=replace(staged.config, pairs_per_task=2)), duplicates_only=True)
     pairs.collect()
     assert _plan(pairs).split("== Initial Plan ==")[0].count("ReusedExchange") == 1
+
+
+def test_whole_rows_are_not_moved_to_find_repeated_pairs_where_no_id_repeats(spark, monkeypatch):
+    staged, written = _staged(spark), []
+    monkeypatch.setattr(matching, "materialize", lambda df, label: written.append(df.columns) or materialize(df, label))
+    assert matching.repeated_candidates(staged).isEmpty()
+    assert written == [["_kind", "_id", "count"]]
