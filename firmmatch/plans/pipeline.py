@@ -402,7 +402,7 @@ EXPORTED = ("dim_company", "dim_record_status", "dim_company_duplicates", "dm_na
 
 
 def export_results(spark: SparkSession, store: Store, folder: str) -> DataFrame:
-    """Write the four result tables as JSON records (nulls explicit, ISO-8601 UTC times).
+    """Write the four result tables as gzipped JSON records (nulls explicit, ISO-8601 UTC times).
 
     Returns table_name and the number of JSON records read back from each folder.
     """
@@ -415,6 +415,7 @@ def export_results(spark: SparkSession, store: Store, folder: str) -> DataFrame:
         (
             df.write.mode("overwrite")
             .option("ignoreNullFields", False)
+            .option("compression", "gzip")
             .option("timeZone", "UTC")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .json(path)

@@ -222,6 +222,8 @@ def test_exported_times_are_utc(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", zone)
     stamps = [r["run_timestamp"] for r in spark.read.json(str(tmp_path / "dim_company"), schema="run_timestamp string").collect()]
     assert len(stamps) == 5 and all(t.endswith(("Z", "+00:00")) for t in stamps)
+    # field names repeat in every record, so plain text would take many times the space of the tables
+    assert all(p.name.endswith(".json.gz") for p in (tmp_path / "dim_company").glob("part-*"))
 
 
 def test_checks_fail_on_broken_input(spark):
