@@ -266,3 +266,12 @@ def test_single_table_jobs_publish_and_check(spark, data_dir, monkeypatch):
         assert len(checked()) == tests
     report = jobs.duplicate_report_job(spark, folder)
     assert stores[-1].read("dim_company_duplicates").count() == report.count() > 0
+
+
+def test_an_import_writes_each_published_table_once(spark):
+    master, incoming, aliases = frames(spark)
+    ledger = spark.createDataFrame([("list_a", 1, None), ("list_b", 2, None), ("list_c", 3, None)], "source_file string, load_seq long, loaded_at timestamp")
+    store = Store.fresh(spark, "once")
+    result = pipeline.import_lists(spark, master, incoming, aliases, ledger, store)
+    assert not [name for name in store.rows_written if name.startswith("work/")]
+    assert {(r["source_file"], r["load_seq"]) for r in result.verdicts.collect()} == {("list_a", 1), ("list_b", 2), ("list_c", 3)}
