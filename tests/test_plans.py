@@ -2,9 +2,9 @@
 
 from dataclasses import replace
 
-from firmmatch.plans import matching
+from firmmatch.plans import jobs, matching
 from firmmatch.plans.materialize import materialize
-from firmmatch.operators import resolve
+from firmmatch.operators import resolve, scoring
 from firmmatch.sources.tables import distinct_records
 
 from scenario import EXPECTED_STATUS, frames
@@ -71,3 +71,27 @@ def test_whole_rows_are_not_moved_to_find_repeated_pairs_where_no_id_repeats(spa
     monkeypatch.setattr(matching, "materialize", lambda df, label: written.append(df.columns) or materialize(df, label))
     assert matching.repeated_candidates(staged).isEmpty()
     assert written == [["_kind", "_id", "count"]]
+
+
+def test_records_are_numbered_without_their_values(spark, data_dir, monkeypatch):
+    written = {}
+    monkeypatch.setattr(jobs, "materialize", lambda df, label: written.setdefault(label, df.columns) and materialize(df, label))
+    assert not jobs.company_dimension_job(spark, data_dir + "/sf0.001").isEmpty()
+    assert written == {"status": ["record_key", "source_file", "row_num", "status"]}
+
+
+def test_a_status_needs_no_more_than_the_side_of_its_pairs(spark):
+    staged = _staged(spark)
+    whole = matching.verdicts(staged, matching.scored_pairs(staged, duplicates_only=True))
+    rows = lambda df: {(r["record_key"], r["status"]) for r in df.collect()}
+    assert rows(matching.statuses(staged)) == rows(whole) == {(key, status) for key, (status, _) in EXPECTED_STATUS.items()}
+
+
+def test_the_first_pairs_are_matched_with_near_targets_only(spark, monkeypatch):
+    staged, seen = _staged(spark), []
+    scored_pairs = matching.scored_pairs
+    expected = sorted(map(str, scored_pairs(staged).where("record_key = 'list_b-001'").select(*scoring.SCORED_COLUMNS).collect()))
+    monkeypatch.setattr(matching, "scored_pairs", lambda s, **more: seen.append(s.targets.count()) or scored_pairs(s, **more))
+    monkeypatch.setattr(jobs.blocking, "records_with_candidates", lambda targets: spark.createDataFrame([("list_b-001",)], "record_key string"))
+    assert sorted(map(str, jobs._first_scored_pairs(staged).collect())) == expected and expected
+    assert seen == [2]
